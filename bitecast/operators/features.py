@@ -60,8 +60,9 @@ def regroup_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def regroup_baits(baits: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial bait counts to a coarser key."""
-    return baits.groupBy(*keys, "bait").agg(F.sum("n").alias("n"))
+    """Merge partial bait counts to a coarser key (keeping a precomputed family)."""
+    extra = ["family"] if "family" in baits.columns else []
+    return baits.groupBy(*keys, "bait", *extra).agg(F.sum("n").alias("n"))
 
 
 def share_percent(top_n: Column, total: Column) -> Column:
@@ -101,15 +102,22 @@ def top_bait_share(baits: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_family(baits: DataFrame) -> DataFrame:
+    """Add the bait family of each bait-count row (once per distinct row, not per catch)."""
+    from bitecast.functions.bait import bait_family
+
+    if "family" in baits.columns:
+        return baits
+    return baits.withColumn("family", bait_family(F.col("bait")))
+
+
 def family_share(baits: DataFrame, keys: list[str]) -> DataFrame:
     """Share of the most frequent bait family per key, as a whole percent.
 
     Families are computed on the per-key bait counts, not on every catch, so the
     regular expressions run once per distinct (key, bait).
     """
-    from bitecast.functions.bait import bait_family
-
-    fam = (baits.withColumn("family", bait_family(F.col("bait")))
+    fam = (with_family(baits)
            .filter(has_bait(F.col("family")))
            .groupBy(*keys, "family").agg(F.sum("n").alias("n")))
     return fam.groupBy(*keys).agg(F.max("n").alias("fam_top_n"), F.sum("n").alias("fam_total"))

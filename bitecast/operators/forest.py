@@ -93,9 +93,15 @@ class Forest:
         return packed
 
     def score_arrow(self, df: DataFrame, feature_cols: list[str], out: str = "p") -> DataFrame:
+        import sys
+
         import numpy as np
         import pyarrow as pa
 
+        from bitecast.session import ship_by_value
+
+        ship_by_value(sys.modules[__name__])
+
         packed = self._arrays()
         schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
 

@@ -55,3 +55,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def ship_by_value(module) -> None:
+    """Send a helper module's code with the tasks that use it.
+
+    Python code running inside tasks (the HTML extractor, the forest fallback)
+    is pickled by value, so executors need no installed copy of this package.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
