@@ -103,7 +103,7 @@ def top_bait_share(baits: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_family(baits: DataFrame) -> DataFrame:
-    """Add the bait family of each bait-count row (once per distinct row, not per catch)."""
+    """Add the bait family of each per-bait row (once per distinct row, not per catch)."""
     from bitecast.functions.bait import bait_family
 
     if "family" in baits.columns:
@@ -111,29 +111,59 @@ def with_family(baits: DataFrame) -> DataFrame:
     return baits.withColumn("family", bait_family(F.col("bait")))
 
 
-def family_share(baits: DataFrame, keys: list[str]) -> DataFrame:
-    """Share of the most frequent bait family per key, as a whole percent.
+def family_share(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Count of the most frequent bait family per key and the number of catches with a family.
 
-    Families are computed on the per-key bait counts, not on every catch, so the
-    regular expressions run once per distinct (key, bait).
+    Families are computed on the per-bait partials, not on every catch, so the
+    regular expressions run once per distinct (key, bait).  Rows without a
+    family are masked rather than filtered, so the filter cannot be pushed
+    below the partial aggregation.
     """
-    fam = (with_family(baits)
-           .filter(has_bait(F.col("family")))
-           .groupBy(*keys, "family").agg(F.sum("n").alias("n")))
-    return fam.groupBy(*keys).agg(F.max("n").alias("fam_top_n"), F.sum("n").alias("fam_total"))
+    fam = with_family(partials).groupBy(*keys, "family").agg(F.sum("n_total").alias("n"))
+    ok = has_bait(F.col("family"))
+    return fam.groupBy(*keys).agg(F.max(F.when(ok, F.col("n"))).alias("fam_top_n"),
+                                  F.sum(F.when(ok, F.col("n"))).alias("fam_total"))
 
 
-def site_features(stats: DataFrame, baits: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Assemble counts, consistency, family consistency, top bait and ratios per key."""
+def bait_partials(tiered: DataFrame, keys: list[str]) -> DataFrame:
+    """Tier stats per key and raw bait (NULL and '' kept as their own groups).
+
+    Everything a site feature needs merges from these rows, so the windowed
+    catches are aggregated once per (key, bait) before any other shuffle.
+    """
+    return tier_stats(tiered, [*keys, "bait"])
+
+
+def regroup_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge per-bait partials to coarser keys, keeping the bait (and a precomputed family)."""
+    extra = ["family"] if "family" in partials.columns else []
+    return regroup_stats(partials, [*keys, "bait", *extra])
+
+
+def site_features(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Counts, consistency, family consistency, top bait and ratios per key, from per-bait partials.
+
+    Counts, weights and the top raw bait come out of one aggregation; the bait
+    family share is a second, smaller one over the same partials.
+    """
     keys = keys or SITE_KEYS
-    joined = (stats.join(top_bait_share(baits, keys), keys, "left")
-              .join(family_share(baits, keys), keys, "left"))
+    hb = has_bait(F.col("bait"))
+    n = F.col("n_total")
+    site = partials.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
+        F.sum("w_sum").alias("w_sum"), F.max("w_max").alias("w_max"), F.min("w_min").alias("w_min"),
+        F.max("trophy_g").alias("trophy_g"), F.max("rare_trophy_g").alias("rare_trophy_g"),
+        F.min_by(F.col("bait"), F.when(hb, F.struct((-n).alias("neg_n"), F.col("bait")))).alias("top_bait"),
+        F.max(F.when(hb, n)).alias("top_n"),
+        F.sum(F.when(hb, n)).alias("n_with_bait"),
+    )
+    joined = site.join(family_share(partials, keys), keys, "left")
     n_with = F.coalesce(F.col("n_with_bait"), F.lit(0))
     return joined.select(
         *keys,
         *[F.col(c).cast("long").alias(c) for c in COUNT_COLUMNS],
         share_percent(F.col("top_n"), n_with).alias("consistency"),
-        F.col("top_bait"),
+        F.when(n_with > 0, F.col("top_bait")).alias("top_bait"),
         share_percent(F.col("fam_top_n"), F.coalesce(F.col("fam_total"), F.lit(0))).alias("family_consistency"),
         *ratio_columns(F.col("w_max"), F.col("w_min"), F.col("w_sum"), F.col("n_total"),
                        F.col("trophy_g"), F.col("rare_trophy_g")),
@@ -144,4 +174,4 @@ def site_features(stats: DataFrame, baits: DataFrame, keys: list[str] | None = N
 def features_from_tiered(tiered: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Site features straight from tiered catch rows (with thresholds kept)."""
     keys = keys or SITE_KEYS
-    return site_features(tier_stats(tiered, keys), bait_counts(tiered, keys), keys)
+    return site_features(bait_partials(tiered, keys), keys)

@@ -25,8 +25,13 @@ def window_start(as_of, key: str) -> _dt.datetime:
 
 
 def distinct_catches(catches: DataFrame) -> DataFrame:
-    """One row per catch id (re-appended rows are exact copies)."""
-    return catches.dropDuplicates(["id"])
+    """One row per catch id.
+
+    Rows that share an id are exact copies (re-appended after a crash), so a
+    hash-based ``distinct`` over the selected columns removes them without the
+    sort that ``dropDuplicates(["id"])`` needs.
+    """
+    return catches.distinct()
 
 
 def observed_by(catches: DataFrame, as_of) -> DataFrame:

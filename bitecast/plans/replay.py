@@ -75,8 +75,7 @@ def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
     n_cycles = int((end - start).total_seconds() // step)
     t = Tables(spark, data_dir)
     widest = max(SETTINGS.windows.values())
-    stats, baits = catch_partials(t.catches, t.species_master, start - _dt.timedelta(hours=widest), end)
-    baits = feat.with_family(baits)
+    partials = catch_partials(t.catches, t.species_master, start - _dt.timedelta(hours=widest), end)
 
     def expand(df):
         parts = []
@@ -92,9 +91,9 @@ def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
         return out.withColumn("cycle_at", F.timestamp_micros(
             F.lit(int(start.timestamp() * 1_000_000)) + F.col("i") * F.lit(step * 1_000_000)))
 
-    s = feat.regroup_stats(expand(stats.drop("bucket")), CYCLE_KEYS)
-    b = feat.regroup_baits(expand(baits.drop("bucket")), CYCLE_KEYS)
-    feats = feat.site_features(s, b, CYCLE_KEYS).withColumn("hours_since_reset", hours_since_reset(F.col("cycle_at")))
+    merged = feat.regroup_partials(expand(partials.drop("bucket")), CYCLE_KEYS)
+    feats = feat.site_features(merged, CYCLE_KEYS).withColumn("hours_since_reset",
+                                                              hours_since_reset(F.col("cycle_at")))
     scored = sc.score_features(feats, Forest.from_nodes(t.forest_nodes))
     order = F.struct((-F.col("score")).alias("s"), (-F.col("n_total")).alias("n"), F.col("waterbody"))
     best = scored.groupBy("cycle_at", "species", "window_key").agg(

@@ -45,12 +45,7 @@ def tier_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def bait_consistency(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Most frequent raw bait per site with its whole-percent share of catches that have a bait."""
     tiered = _tiered(Tables(spark, data_dir), as_of, True)
-    sites = tiered.select(*feat.SITE_KEYS).distinct()
-    top = feat.top_bait_share(feat.bait_counts(tiered, feat.SITE_KEYS), feat.SITE_KEYS)
-    j = sites.join(top, feat.SITE_KEYS, "left")
-    n_with = F.coalesce(F.col("n_with_bait"), F.lit(0)).cast("long")
-    return j.select(*feat.SITE_KEYS, "top_bait", feat.share_percent(F.col("top_n"), n_with).alias("consistency"),
-                    n_with.alias("n_with_bait"))
+    return feat.features_from_tiered(tiered).select(*feat.SITE_KEYS, "top_bait", "consistency", "n_with_bait")
 
 
 def family_consistency(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
