@@ -108,7 +108,7 @@ def with_family(baits: DataFrame) -> DataFrame:
 
     if "family" in baits.columns:
         return baits
-    return baits.withColumn("family", bait_family(F.col("bait")))
+    return baits.withColumn("family", bait_family("bait"))
 
 
 def family_share(partials: DataFrame, keys: list[str]) -> DataFrame:

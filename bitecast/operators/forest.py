@@ -42,36 +42,28 @@ class Forest:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "Forest":
-        """Load a node table; repeated (tree, node) rows are copies."""
-        nodes = nodes.dropDuplicates(["tree", "node"])
-        n = nodes.count()
-        if n > MAX_FOREST_NODES:
-            raise ValueError(f"forest has {n} nodes, above the {MAX_FOREST_NODES} limit")
-        return cls(nodes.collect())
+        """Load a node table (one job); repeated (tree, node) rows are copies."""
+        rows = nodes.dropDuplicates(["tree", "node"]).limit(MAX_FOREST_NODES + 1).collect()
+        if len(rows) > MAX_FOREST_NODES:
+            raise ValueError(f"forest has more than {MAX_FOREST_NODES} nodes")
+        return cls(rows)
 
     @property
     def n_nodes(self) -> int:
         return sum(len(t) for t in self.trees.values())
 
     # -- native expression path -------------------------------------------------
-    def _tree_expr(self, tree: dict, node: int, feats: list[Column]) -> Column:
+    def _tree_sql(self, tree: dict, node: int, feats: list[str]) -> str:
         feature, threshold, left, right, value = tree[node]
         if feature == LEAF:
-            return F.array(*[F.lit(float(v)) for v in value])
-        return F.when(feats[feature] <= F.lit(threshold), self._tree_expr(tree, left, feats)).otherwise(
-            self._tree_expr(tree, right, feats))
-
-    def probability_expr(self, feats: list[Column]) -> Column:
-        """Mean leaf distribution over all trees as an ``array<double>`` column."""
-        trees = [self._tree_expr(self.trees[t], 0, feats) for t in sorted(self.trees)]
-        n = float(len(trees))
-        sums = []
-        for k in range(N_CLASSES):
-            total = trees[0][k]
-            for te in trees[1:]:
-                total = total + te[k]
-            sums.append(total / F.lit(n))
-        return F.array(*sums)
+            return "array(" + ", ".join(_double_sql(v) for v in value) + ")"
+        return (f"CASE WHEN {feats[feature]} <= {_double_sql(threshold)} THEN {self._tree_sql(tree, left, feats)} "
+                f"ELSE {self._tree_sql(tree, right, feats)} END")
+
+    def tree_columns(self, feature_cols: list[str]) -> list[Column]:
+        """One ``array<double>`` leaf distribution per tree, as native SQL expressions."""
+        feats = [f"coalesce(CAST(`{c}` AS DOUBLE), 0.0D)" for c in feature_cols]
+        return [F.expr(self._tree_sql(self.trees[t], 0, feats)) for t in sorted(self.trees)]
 
     # -- vectorised fallback ----------------------------------------------------
     def _arrays(self):
@@ -129,17 +121,25 @@ class Forest:
         return df.mapInArrow(run, schema)
 
 
-def feature_columns(cols=None) -> list[Column]:
-    """Forest inputs as doubles; a missing feature is 0.0."""
-    names = cols or FOREST_FEATURES
-    return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names]
+def _double_sql(v: float) -> str:
+    """An exact double literal (shortest round-trip text)."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
 
 
 def with_probabilities(df: DataFrame, forest: Forest, out: str = "p") -> DataFrame:
-    """Add the forest's class probabilities for the columns named in ``FOREST_FEATURES``."""
-    if forest.n_nodes <= MAX_EXPRESSION_NODES:
-        return df.withColumn(out, forest.probability_expr(feature_columns()))
-    return forest.score_arrow(df, FOREST_FEATURES, out)
+    """Add the forest's class probabilities for the columns named in ``FOREST_FEATURES``.
+
+    Each tree is evaluated once into its own column, then the leaf
+    distributions are averaged; the tree columns are dropped again.
+    """
+    if forest.n_nodes > MAX_EXPRESSION_NODES:
+        return forest.score_arrow(df, FOREST_FEATURES, out)
+    trees = forest.tree_columns(FOREST_FEATURES)
+    names = [f"_tree{i}" for i in range(len(trees))]
+    with_trees = df.select("*", *[t.alias(n) for t, n in zip(trees, names)])
+    mean = ", ".join(
+        "(" + " + ".join(f"{n}[{k}]" for n in names) + f") / {float(len(names))!r}D" for k in range(N_CLASSES))
+    return with_trees.select(*[F.col(f"`{c}`") for c in df.columns], F.expr(f"array({mean})").alias(out))
 
 
 def predicted_class(p: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bitecast.config import SETTINGS, as_utc
 from bitecast.functions.calendar import hours_since_reset_value
 from bitecast.operators import features as feat
+from bitecast.operators.ranking import global_rank
 from bitecast.operators.forest import Forest, expected_score, predicted_class, state_name, with_probabilities
 from bitecast.operators.windows import rolling_window, tier_classify, window_keys
 
@@ -32,21 +33,23 @@ def score_features(features: DataFrame, forest: Forest) -> DataFrame:
     ``state``, ``score`` and ``low_sample``.
     """
     low = F.col("n_total") < F.lit(SETTINGS.min_sample)
-    scored = with_probabilities(features.withColumn("low_sample", low), forest, "p_all")
-    p = F.when(~F.col("low_sample"), F.col("p_all"))
-    scored = scored.withColumn("p", p).drop("p_all")
-    return (scored
-            .withColumn("state", F.when(F.col("low_sample"), F.lit("inactive"))
-                        .otherwise(state_name(predicted_class(F.col("p")))))
-            .withColumn("score", F.when(F.col("low_sample"), F.lit(0.0)).otherwise(expected_score(F.col("p")))))
+    scored = with_probabilities(features, forest, "p_all")
+    p_all = F.col("p_all")
+    return scored.select(
+        *[F.col(f"`{c}`") for c in features.columns],
+        F.when(~low, p_all).alias("p"),
+        F.when(low, F.lit("inactive")).otherwise(state_name(predicted_class(p_all))).alias("state"),
+        F.when(low, F.lit(0.0)).otherwise(expected_score(p_all)).alias("score"),
+        low.alias("low_sample"),
+    )
 
 
 def site_scores(catches: DataFrame, master: DataFrame, forest: Forest, as_of=None, windows=None) -> DataFrame:
     """Features, gate, probabilities, state and score for every site in the windows."""
     as_of = as_utc(as_of)
     tiered = tier_classify(rolling_window(catches, as_of, windows), master, keep_thresholds=True)
-    features = feat.features_from_tiered(tiered).withColumn(
-        "hours_since_reset", F.lit(hours_since_reset_value(as_of)))
+    features = feat.features_from_tiered(tiered)
+    features = features.select("*", F.lit(hours_since_reset_value(as_of)).alias("hours_since_reset"))
     return score_features(features, forest).select(*SITE_SCORE_COLUMNS)
 
 
@@ -102,17 +105,11 @@ def all_cards(master: DataFrame, best: DataFrame, windows=None) -> DataFrame:
 def rank_cards(cards: DataFrame, partition: list[str]) -> DataFrame:
     """Position within ``partition``: non-inactive cards by score desc, then inactive by n_total desc, then species."""
     inactive = F.col("state") == "inactive"
-    w = Window.partitionBy(*partition).orderBy(
-        inactive.asc(),
-        F.when(~inactive, F.col("score")).desc(),
-        F.when(inactive, F.col("n_total")).desc(),
-        F.col("species").asc(),
-    ) if partition else Window.orderBy(
-        inactive.asc(),
-        F.when(~inactive, F.col("score")).desc(),
-        F.when(inactive, F.col("n_total")).desc(),
-        F.col("species").asc(),
-    )
+    order = [inactive.asc(), F.when(~inactive, F.col("score")).desc(), F.when(inactive, F.col("n_total")).desc(),
+             F.col("species").asc()]
+    if not partition:
+        return global_rank(cards, order, "position")
+    w = Window.partitionBy(*partition).orderBy(*order)
     return cards.withColumn("position", F.row_number().over(w).cast("int"))
 
 

@@ -60,7 +60,7 @@ def bait_family(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     baits = t.catches.select("bait").union(t.bait_archive.select("bait"))
     baits = baits.filter(feat.has_bait(F.col("bait"))).groupBy("bait").agg(F.count(F.lit(1)).alias("n_rows"))
-    return baits.select("bait", bait_family_expr(F.col("bait")).alias("family"), "n_rows")
+    return baits.select("bait", bait_family_expr("bait").alias("family"), "n_rows")
 
 
 def ratio_stats(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -33,13 +33,13 @@ BAIT_CASES = [
 
 def test_bait_families(spark):
     df = spark.createDataFrame(BAIT_CASES, "bait string, expected string")
-    got = {r["bait"]: r["got"] for r in df.select("bait", bait_family(F.col("bait")).alias("got")).collect()}
+    got = {r["bait"]: r["got"] for r in df.select("bait", bait_family("bait").alias("got")).collect()}
     assert {b: got[b] for b, _ in BAIT_CASES} == dict(BAIT_CASES)
 
 
 def test_bait_family_passes_null_and_empty(spark):
     df = spark.createDataFrame([(None,), ("",)], "bait string")
-    assert [r[0] for r in df.select(bait_family(F.col("bait"))).collect()] == [None, ""]
+    assert [r[0] for r in df.select(bait_family("bait")).collect()] == [None, ""]
 
 
 @pytest.mark.parametrize("text,grams", [
