@@ -111,8 +111,18 @@ def predict_forest(model, df: DataFrame) -> DataFrame:
 
 
 def out_of_fold(folded: DataFrame, fit_predict, k: int = N_FOLDS) -> DataFrame:
-    """Union of per-fold predictions; ``fit_predict(train, test)`` returns test rows with ``pred``."""
-    parts = [fit_predict(folded.filter(F.col("fold") != i), folded.filter(F.col("fold") == i)) for i in range(k)]
+    """Union of per-fold predictions; ``fit_predict(train, test)`` returns test rows with ``pred``.
+
+    The folds are fitted concurrently: each fit is a sequence of small Spark
+    jobs, and submitting them from parallel threads keeps the cluster busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(i):
+        return fit_predict(folded.filter(F.col("fold") != i), folded.filter(F.col("fold") == i))
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(one, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
