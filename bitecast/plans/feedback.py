@@ -33,22 +33,29 @@ def _snapshots(t: Tables, events: DataFrame) -> DataFrame:
     return rp.snapshot_features(keys, t.catches, t.species_master, Forest.from_nodes(t.forest_nodes), lo, hi)
 
 
-def _validated(t: Tables):
+SNAPSHOT_VALUES = [c for c in SNAPSHOT_COLUMNS if c != "top_waterbody"]
+
+
+def _validated(t: Tables, keep_snapshot: bool = False) -> DataFrame:
+    """Events (once per id) with validation columns, and optionally their snapshot values.
+
+    The snapshot is computed once and serves both the no-records check and
+    the values carried by accepted events.
+    """
     events = rp.distinct_events(t.report_events)
     snaps = _snapshots(t, events)
-    return rp.validate(events, t.users, snaps), snaps
+    joined = rp.with_snapshots(events, snaps, SNAPSHOT_VALUES)
+    return rp.validate(joined, t.users, SNAPSHOT_VALUES if keep_snapshot else None)
 
 
 def report_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each report event with its reason, tagging admin or user source."""
-    return _validated(Tables(spark, data_dir))[0]
+    return _validated(Tables(spark, data_dir))
 
 
 def _accepted_with_snapshot(t: Tables) -> DataFrame:
-    checked, snaps = _validated(t)
-    acc = checked.filter(F.col("accepted"))
-    snap_cols = snaps.select(*rp.EVENT_KEY, *[c for c in SNAPSHOT_COLUMNS if c not in ("top_waterbody",)])
-    return acc.join(snap_cols, rp.EVENT_KEY, "left").withColumn("top_waterbody", F.col("waterbody"))
+    acc = _validated(t, keep_snapshot=True).filter(F.col("accepted"))
+    return acc.withColumn("top_waterbody", F.col("waterbody"))
 
 
 def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +65,7 @@ def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events collapsed into 15-minute chains per (user, species, waterbody, window)."""
-    checked, _ = _validated(Tables(spark, data_dir))
-    return rp.debounce(checked.filter(F.col("accepted")))
+    return rp.debounce(_validated(Tables(spark, data_dir)).filter(F.col("accepted")))
 
 
 def report_intake(spark: SparkSession, data_dir: str, processed_ids: DataFrame | None = None) -> DataFrame:
@@ -98,8 +104,7 @@ def run_report_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     reports_path = os.path.join(out_dir, "reports", f"v={version}")
     reports.write.parquet(reports_path)
-    checked, _ = _validated(t)
-    rejects = checked.filter(~F.col("accepted"))
+    rejects = _validated(t).filter(~F.col("accepted"))
     if processed is not None:
         rejects = rejects.join(processed, "id", "left_anti")
     rejects.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
