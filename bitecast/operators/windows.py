@@ -82,6 +82,9 @@ def tier_classify(windowed: DataFrame, master: DataFrame, keep_thresholds: bool
     """
     graded = windowed.join(graded_master(master), "species", "inner")
     graded = graded.withColumn("tier", tier_of(F.col("weight_g"), F.col("trophy_g"), F.col("rare_trophy_g")))
+    front = [c for c in windowed.columns if c != "species"]
+    ordered = [*front[:2], "species", *front[2:], "tier"] if front[:2] == ["id", "window_key"] \
+        else ["species", *front, "tier"]
     if keep_thresholds:
-        return graded
-    return graded.drop("trophy_g", "rare_trophy_g")
+        return graded.select(*ordered, "trophy_g", "rare_trophy_g")
+    return graded.select(*ordered)

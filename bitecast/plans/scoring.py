@@ -136,13 +136,16 @@ def ordinal_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Share of sites that reach the minimum sample, per window."""
+    """Share of sites that reach the minimum sample, per window (every window, even without sites)."""
     from bitecast.config import SETTINGS
+    from bitecast.operators.windows import window_keys
 
     counts = tier_counts(spark, data_dir, as_of)
     out = counts.groupBy("window_key").agg(
         F.count(F.lit(1)).alias("n_sites"),
         F.count_if(F.col("n_total") >= SETTINGS.min_sample).alias("n_sites_min"))
+    keys = spark.createDataFrame([(k,) for k in window_keys()], "window_key string")
+    out = keys.join(out, "window_key", "left").fillna(0, ["n_sites", "n_sites_min"])
     return out.select("window_key", "n_sites", "n_sites_min",
                       F.when(F.col("n_sites") > 0, F.col("n_sites_min") / F.col("n_sites")).alias("share"))
 

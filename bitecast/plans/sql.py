@@ -77,9 +77,10 @@ FROM g
 
 SAMPLE_COVERAGE = TIERED_CTE + """
 , s AS (SELECT species, window_key, waterbody, count(*) AS n FROM t GROUP BY species, window_key, waterbody)
-SELECT window_key, count(*) AS n_sites, count(*) FILTER (WHERE n >= 5) AS n_sites_min,
-       CAST(count(*) FILTER (WHERE n >= 5) AS DOUBLE) / count(*) AS share
-FROM s GROUP BY window_key
+, k AS (SELECT * FROM (VALUES ('6h'), ('today')) AS v(window_key))
+SELECT k.window_key, count(s.n) AS n_sites, count(*) FILTER (WHERE s.n >= 5) AS n_sites_min,
+       CASE WHEN count(s.n) > 0 THEN CAST(count(*) FILTER (WHERE s.n >= 5) AS DOUBLE) / count(s.n) END AS share
+FROM k LEFT JOIN s ON s.window_key = k.window_key GROUP BY k.window_key
 """
 
 FAVORITES_APPLY = """
