@@ -143,23 +143,35 @@ def regroup_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
 def site_features(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Counts, consistency, family consistency, top bait and ratios per key, from per-bait partials.
 
-    Counts, weights and the top raw bait come out of one aggregation; the bait
-    family share is a second, smaller one over the same partials.
+    A straight chain of aggregations, (key, bait) -> (key, family) -> key, so
+    the partials are computed once: each family keeps its own best raw bait,
+    and the best of those is the key's top bait.
     """
     keys = keys or SITE_KEYS
     hb = has_bait(F.col("bait"))
     n = F.col("n_total")
-    site = partials.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
-        F.sum("w_sum").alias("w_sum"), F.max("w_max").alias("w_max"), F.min("w_min").alias("w_min"),
-        F.max("trophy_g").alias("trophy_g"), F.max("rare_trophy_g").alias("rare_trophy_g"),
-        F.min_by(F.col("bait"), F.when(hb, F.struct((-n).alias("neg_n"), F.col("bait")))).alias("top_bait"),
-        F.max(F.when(hb, n)).alias("top_n"),
-        F.sum(F.when(hb, n)).alias("n_with_bait"),
+    stat_aggs = [*[F.sum(c).alias(c) for c in COUNT_COLUMNS],
+                 F.sum("w_sum").alias("w_sum"), F.max("w_max").alias("w_max"), F.min("w_min").alias("w_min"),
+                 F.max("trophy_g").alias("trophy_g"), F.max("rare_trophy_g").alias("rare_trophy_g")]
+    per_family = with_family(partials).groupBy(*keys, "family").agg(
+        *stat_aggs,
+        F.min_by(F.col("bait"), F.when(hb, F.struct((-n).alias("neg_n"), F.col("bait")))).alias("best_bait"),
+        F.max(F.when(hb, n)).alias("best_n"),
+        F.sum(F.when(hb, n)).alias("with_bait"),
+    )
+    fam_ok = has_bait(F.col("family"))
+    best = F.col("best_bait")
+    site = per_family.groupBy(*keys).agg(
+        *stat_aggs,
+        F.min_by(best, F.when(best.isNotNull(), F.struct((-F.col("best_n")).alias("neg_n"), best)))
+        .alias("top_bait"),
+        F.max("best_n").alias("top_n"),
+        F.sum("with_bait").alias("n_with_bait"),
+        F.max(F.when(fam_ok, F.col("n_total"))).alias("fam_top_n"),
+        F.sum(F.when(fam_ok, F.col("n_total"))).alias("fam_total"),
     )
-    joined = site.join(family_share(partials, keys), keys, "left")
     n_with = F.coalesce(F.col("n_with_bait"), F.lit(0))
-    return joined.select(
+    return site.select(
         *keys,
         *[F.col(c).cast("long").alias(c) for c in COUNT_COLUMNS],
         share_percent(F.col("top_n"), n_with).alias("consistency"),
