@@ -92,7 +92,8 @@ def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
             F.lit(int(start.timestamp() * 1_000_000)) + F.col("i") * F.lit(step * 1_000_000)))
 
     merged = feat.regroup_partials(expand(partials.drop("bucket")), CYCLE_KEYS)
-    feats = feat.site_features(merged, CYCLE_KEYS).withColumn("hours_since_reset",
+    # The replay reports no bait names, so only bait counts are carried.
+    feats = feat.site_features(merged, CYCLE_KEYS, top_bait=False).withColumn("hours_since_reset",
                                                               hours_since_reset(F.col("cycle_at")))
     scored = sc.score_features(feats, Forest.from_nodes(t.forest_nodes))
     order = F.struct((-F.col("score")).alias("s"), (-F.col("n_total")).alias("n"), F.col("waterbody"))
