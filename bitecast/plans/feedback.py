@@ -12,6 +12,7 @@ from bitecast.config import SETTINGS, as_utc
 from bitecast.operators import leaderboard as lb
 from bitecast.operators import reports as rp
 from bitecast.operators.forest import Forest
+from bitecast.session import path_exists
 from bitecast.sources.tables import REPORT_COLUMNS, SNAPSHOT_COLUMNS, Tables
 
 SNAPSHOT_OUT = ["id", *SNAPSHOT_COLUMNS]
@@ -99,7 +100,7 @@ def run_report_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """
     t = Tables(spark, data_dir)
     ledger_path = os.path.join(out_dir, "processed_event_ids")
-    processed = spark.read.parquet(ledger_path) if os.path.exists(ledger_path) else None
+    processed = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
     reports = report_intake(spark, data_dir, processed)
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     reports_path = os.path.join(out_dir, "reports", f"v={version}")
