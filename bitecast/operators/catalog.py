@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitecast.functions.display import kst_long
@@ -28,11 +28,10 @@ def favorite_counts(watchlist: DataFrame) -> DataFrame:
 
 def top_favorites(watchlist: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` species with the most favourites, ties by name."""
-    w = Window.orderBy(F.col("n_favorites").desc(), F.col("species").asc())
-    # The ranking runs over one row per species after aggregation.
-    counts = favorite_counts(watchlist)
-    return (counts.withColumn("position", F.row_number().over(w).cast("int"))
-            .filter(F.col("position") <= k).select("position", "species", "n_favorites"))
+    from bitecast.operators.ranking import top_k
+
+    ranked = top_k(favorite_counts(watchlist), [F.col("n_favorites").desc(), F.col("species").asc()], k)
+    return ranked.select("position", "species", "n_favorites")
 
 
 def catalog_favorites(users: DataFrame, master: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -63,10 +62,11 @@ def catalog_favorites(users: DataFrame, master: DataFrame, watchlist: DataFrame)
 def catalog_search(master: DataFrame, query: str = "") -> DataFrame:
     """Master species whose name contains the trimmed query, case-sensitively, in name order."""
     q = (query or "").strip()
+    from bitecast.operators.ranking import global_rank
+
     hits = master if q == "" else master.filter(F.col("species").contains(F.lit(q)))
-    w = Window.orderBy(F.col("species").asc())
-    return hits.select(F.row_number().over(w).cast("int").alias("position"), "species", "trophy_g",
-                       "rare_trophy_g")
+    ranked = global_rank(hits.select("species", "trophy_g", "rare_trophy_g"), [F.col("species").asc()])
+    return ranked.select("position", "species", "trophy_g", "rare_trophy_g")
 
 
 def freshness(catches: DataFrame, as_of) -> DataFrame:

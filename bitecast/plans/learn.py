@@ -127,7 +127,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, shuffles: int = 2
 def forest_tuning(spark: SparkSession, data_dir: str, seeds=(1, 2)) -> DataFrame:
     """Grid over forest depth, leaf minimum and trees; out-of-fold accuracy averaged over seeds, best first."""
     folded = _folded(spark, data_dir)
-    grid = [dict(maxDepth=d, minInstancesPerNode=m, numTrees=n) for d in (6, 12) for m in (1, 5) for n in (50,)]
+    grid = [dict(maxDepth=d, minInstancesPerNode=m, numTrees=n) for d in (6, 12) for m in (1, 5) for n in (30,)]
     rows = []
     for params in grid:
         accs = []
