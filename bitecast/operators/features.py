@@ -41,12 +41,6 @@ def tier_stats(tiered: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def bait_counts(tiered: DataFrame, keys: list[str]) -> DataFrame:
-    """Catches per key and exact raw bait, for catches that have a bait."""
-    return (tiered.filter(has_bait(F.col("bait")))
-            .groupBy(*keys, "bait").agg(F.count(F.lit(1)).alias("n")))
-
-
 def regroup_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Merge partial tier stats to a coarser key."""
     return stats.groupBy(*keys).agg(
@@ -59,12 +53,6 @@ def regroup_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def regroup_baits(baits: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial bait counts to a coarser key (keeping a precomputed family)."""
-    extra = ["family"] if "family" in baits.columns else []
-    return baits.groupBy(*keys, "bait", *extra).agg(F.sum("n").alias("n"))
-
-
 def share_percent(top_n: Column, total: Column) -> Column:
     """Whole-percent share as a card shows it: (top / total) * 100, half to even; 0 when no total."""
     return F.when(total > 0, F.rint((top_n / total) * F.lit(100.0))).otherwise(F.lit(0.0)).cast("long")
@@ -93,15 +81,6 @@ def ratio_columns(w_max: Column, w_min: Column, w_sum: Column, n: Column,
     return out
 
 
-def top_bait_share(baits: DataFrame, keys: list[str]) -> DataFrame:
-    """Most frequent raw bait per key (ties: smallest string) with its count and the total."""
-    return baits.groupBy(*keys).agg(
-        F.min_by("bait", F.struct((-F.col("n")).alias("neg_n"), F.col("bait"))).alias("top_bait"),
-        F.max("n").alias("top_n"),
-        F.sum("n").alias("n_with_bait"),
-    )
-
-
 def with_family(baits: DataFrame) -> DataFrame:
     """Add the bait family of each per-bait row (once per distinct row, not per catch)."""
     from bitecast.functions.bait import bait_family
@@ -111,20 +90,6 @@ def with_family(baits: DataFrame) -> DataFrame:
     return baits.withColumn("family", bait_family("bait"))
 
 
-def family_share(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Count of the most frequent bait family per key and the number of catches with a family.
-
-    Families are computed on the per-bait partials, not on every catch, so the
-    regular expressions run once per distinct (key, bait).  Rows without a
-    family are masked rather than filtered, so the filter cannot be pushed
-    below the partial aggregation.
-    """
-    fam = with_family(partials).groupBy(*keys, "family").agg(F.sum("n_total").alias("n"))
-    ok = has_bait(F.col("family"))
-    return fam.groupBy(*keys).agg(F.max(F.when(ok, F.col("n"))).alias("fam_top_n"),
-                                  F.sum(F.when(ok, F.col("n"))).alias("fam_total"))
-
-
 def bait_partials(tiered: DataFrame, keys: list[str]) -> DataFrame:
     """Tier stats per key and raw bait (NULL and '' kept as their own groups).
 

@@ -34,11 +34,6 @@ def distinct_catches(catches: DataFrame) -> DataFrame:
     return catches.distinct()
 
 
-def observed_by(catches: DataFrame, as_of) -> DataFrame:
-    """Catches first seen at or before ``as_of`` (history replay)."""
-    return catches.filter(F.col("first_seen") <= F.lit(as_utc(as_of)))
-
-
 def rolling_window(catches: DataFrame, as_of=None, windows=None) -> DataFrame:
     """One row per (catch id, window_key) for every window that holds the catch.
 
