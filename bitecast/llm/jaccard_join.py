@@ -5,8 +5,9 @@ least a threshold; groups are what links reach. The join is a T-occurrence searc
 the sets that occur on at least T of a query's inverted lists), made to fit a cluster:
 
 1. Texts with equal sets share one fingerprint and count as one from here on.
-2. A set can only have a partner if at least T of its n-grams occur in other sets. One
-   pass over all n-grams, dealt out by hash, counts them; for most texts that settles it.
+2. A set can only have a partner if at least T of its n-grams occur in other sets. The
+   n-grams in a fixed part of the hash range are dealt out and counted; a text with more
+   of its own there than T allows is settled, and most texts are.
 3. Of the rest, linked sets always share a run of two n-grams, adjacent in hash order,
    near the start of that order. These runs tie candidates into clusters.
 4. Inside a cluster each query merges its short inverted lists, probes the long ones by
@@ -29,6 +30,7 @@ from bitecast.llm.tables import partitions, read, written
 from bitecast.llm.words import blocks, mix
 
 BLOCK_SETS = 2048  # sets of one cluster that a task searches together
+FILTER_BITS = 1 << 26
 _RUN = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -57,19 +59,45 @@ def fingerprint(members: np.ndarray) -> int:
     return int(mix(np.array([mix(members).sum(dtype=np.uint64) + np.uint64(len(members))])).view(np.int64)[0])
 
 
-def _fingerprints(size: int):
+def _slice(members: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams that are counted across texts: a fixed part of all hash values.
+
+    The part is twice what a linked set may have on its own, so that most texts without
+    a partner already show more of them here.
+    """
+    return members[:np.searchsorted(members, np.uint64((200 - 2 * percent) * ((1 << 64) // 100)))]
+
+
+def _fingerprints(size: int, percent: int):
     def run(batches):
         for batch in batches:
             for row, sets in ngram_sets(batch.column(1), size):
                 yield pa.record_batch([batch.column(0)[row:row + len(sets)],
                                        pa.array([len(s) for s in sets], pa.int64()),
+                                       pa.array([len(_slice(s, percent)) for s in sets], pa.int64()),
                                        pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64())],
-                                      ["id", "n_shingles", "print"])
+                                      ["id", "n_shingles", "counted", "print"])
     return run
 
 
-def _dealt(size: int, buckets: int):
-    """Deal the n-grams of each block of texts out by hash: four bytes each, beside their set.
+def _dealt_counts(prints: np.ndarray, counts: np.ndarray, buckets: int) -> list:
+    """Rows ``bucket, prints, values`` of counts, dealt by fingerprint."""
+    bucket = prints % buckets
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    prints, counts = prints[order], counts[order].astype(np.int32)
+    return [(int(k), prints[cuts[k]:cuts[k + 1]].tobytes(), counts[cuts[k]:cuts[k + 1]].tobytes())
+            for k in np.flatnonzero(np.diff(cuts))]
+
+
+def _packets(rows: list, kinds: list[str]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * len(kinds)
+    types = {"bucket": pa.int32(), "counts": pa.bool_()}
+    return pa.record_batch([pa.array(c, types.get(k, pa.binary())) for c, k in zip(columns, kinds)], kinds)
+
+
+def _dealt(size: int, percent: int, buckets: int):
+    """Deal the counted n-grams of each block of texts out by hash: four bytes each, and their set.
 
     An n-gram that several sets of the block hold is settled here, and goes out once for
     all of them with the mark 0, so a very common one costs a row per block, not per text.
@@ -77,73 +105,82 @@ def _dealt(size: int, buckets: int):
     def run(batches):
         for batch in batches:
             for _, sets in ngram_sets(batch.column(0), size):
-                prints = {fingerprint(s): s for s in sets if len(s)}
-                if not prints:
-                    continue
+                prints = {fingerprint(s): _slice(s, percent) for s in sets if len(s)}
                 names = np.fromiter(prints, np.int64, len(prints))
+                ngrams = np.concatenate([np.zeros(0, np.uint64), *prints.values()])
+                if not len(ngrams):
+                    continue
                 owner = np.repeat(np.arange(len(names)), [len(s) for s in prints.values()])
-                ngrams = np.concatenate(list(prints.values()))
                 order = np.argsort(ngrams, kind="stable")
                 ngrams, owner = ngrams[order], owner[order]
                 first = np.concatenate(([True], ngrams[1:] != ngrams[:-1]))
                 alone = first & np.concatenate((first[1:], [True]))
                 known = np.bincount(owner[~alone], minlength=len(names))
-                marks = np.where(alone, names[owner], 0)[first]
-                ngrams = ngrams[first]
+                marks, ngrams = np.where(alone, names[owner], 0)[first], ngrams[first]
                 bucket = (ngrams % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((marks, bucket))
-                bucket, marks, ngrams = bucket[order], marks[order], ngrams[order]
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                rows = []
-                for k in np.flatnonzero(np.diff(cuts)):
-                    part = slice(cuts[k], cuts[k + 1])
-                    new = np.flatnonzero(np.concatenate(([True], marks[part][1:] != marks[part][:-1])))
-                    rows.append((k, marks[part][new].tobytes(), np.diff(new, append=part.stop - part.start)
-                                 .astype(np.int32).tobytes(),
-                                 (ngrams[part] // np.uint64(buckets)).astype(np.uint32).tobytes()))
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                marks, ngrams = marks[order], (ngrams[order] // np.uint64(buckets)).astype(np.uint32)
+                rows = [(int(k), False, marks[cuts[k]:cuts[k + 1]].tobytes(), ngrams[cuts[k]:cuts[k + 1]].tobytes())
+                        for k in np.flatnonzero(np.diff(cuts))]
                 held = np.flatnonzero(known)
-                rows.append((int(names[0] % buckets), names[held].tobytes(), known[held].astype(np.int32).tobytes(),
-                             None))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                      ["bucket", "prints", "counts", "ngrams"])
+                rows.append((int(names[0] % buckets), True, names[held].tobytes(), known[held].astype(np.int32).tobytes()))
+                yield _packets(rows, ["bucket", "counts", "prints", "values"])
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, how many n-grams of each set also occur in another set."""
-    marks, ngrams, known = [], [], []
-    for prints, counts, grams in zip(*(table.column(c).to_pylist() for c in ("prints", "counts", "ngrams"))):
-        prints, counts = np.frombuffer(prints, np.int64), np.frombuffer(counts, np.int32)
-        if grams is None:
-            known.append((prints, counts))
-        else:
-            marks.append(np.repeat(prints, counts))
-            ngrams.append(np.frombuffer(grams, np.uint32))
-    found = [np.zeros(0, np.int64)]
-    if ngrams:
-        marks, ngrams = np.concatenate(marks), np.concatenate(ngrams)
-        order = np.argsort(ngrams, kind="stable")
-        marks, ngrams = marks[order], ngrams[order]
-        group = np.cumsum(np.concatenate(([0], ngrams[1:] != ngrams[:-1])))
-        starts = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1])))
-        several = np.minimum.reduceat(marks, starts) != np.maximum.reduceat(marks, starts)
-        several |= np.logical_or.reduceat(marks == 0, starts)
-        found.append(marks[several[group] & (marks != 0)])
-    prints, counts = np.unique(np.concatenate(found), return_counts=True)
-    prints = np.concatenate([prints, *(p for p, _ in known)])
-    counts = np.concatenate([counts, *(c for _, c in known)])
-    return pa.table({"print": pa.array(prints, pa.int64()), "shared": pa.array(counts, pa.int64())})
-
-
-def _candidate_sets(size: int):
+def _shared(buckets: int):
+    """Of one bucket of n-grams, how many of each set also occur in another set."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = list(zip(*(table.column(c).to_pylist() for c in ("counts", "prints", "values"))))
+        prints = [np.frombuffer(p, np.int64) for is_count, p, _ in rows if is_count]
+        counts = [np.frombuffer(v, np.int32) for is_count, _, v in rows if is_count]
+        marks = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(p, np.int64) for c, p, _ in rows if not c)])
+        ngrams = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(v, np.uint32) for c, _, v in rows if not c)])
+        if len(ngrams):
+            order = np.argsort(ngrams, kind="stable")
+            marks, ngrams = marks[order], ngrams[order]
+            new = np.concatenate(([True], ngrams[1:] != ngrams[:-1]))
+            starts = np.flatnonzero(new)
+            several = np.minimum.reduceat(marks, starts) != np.maximum.reduceat(marks, starts)
+            several |= np.logical_or.reduceat(marks == 0, starts)
+            found = np.unique(marks[several[np.cumsum(new) - 1] & (marks != 0)], return_counts=True)
+            prints.append(found[0])
+            counts.append(found[1])
+        return pa.Table.from_batches([_packets(_dealt_counts(np.concatenate(prints), np.concatenate(counts), buckets),
+                                               ["bucket", "prints", "values"])])
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    prints = np.frombuffer(b"".join(table.column("prints").to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(table.column("values").to_pylist()), np.int32)
+    names, at = np.unique(prints, return_inverse=True)
+    return pa.table({"print": names, "shared": np.bincount(at, counts, len(names)).astype(np.int64)})
+
+
+def _filter(prints: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (8 MB) in which the bit of every fingerprint is set."""
+    place = F.col("print").bitwiseAND(FILTER_BITS - 1)
+    words = (prints.groupBy(F.shiftright(place, 5).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(print & 31))")).alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return bits
+
+
+def _candidate_sets(size: int, wanted):
+    """Sets whose fingerprint is in the filter, and a few others."""
     def run(batches):
+        bits = wanted.value
         for batch in batches:
-            for row, sets in ngram_sets(batch.column(0), size):
-                wanted = batch.column(1)[row:row + len(sets)].to_pylist()
-                rows = [(w, len(s), s.tobytes()) for w, s in zip(wanted, sets) if len(s) and fingerprint(s) == w]
-                yield pa.record_batch([pa.array([r[i] for r in rows], t)
-                                       for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                                      ["print", "n", "ngrams"])
+            for _, sets in ngram_sets(batch.column(0), size):
+                prints = {fingerprint(s): s for s in sets if len(s) > 1}
+                names = np.fromiter(prints, np.int64, len(prints))
+                place = names & (FILTER_BITS - 1)
+                names = names[(bits[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1]
+                yield pa.record_batch([pa.array(names), pa.array([prints[k].tobytes() for k in names.tolist()],
+                                                                 pa.binary())], ["print", "ngrams"])
     return run
 
 
@@ -290,25 +327,29 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``component_id``, the smallest id that links reach, the row's own included. Words are
     runs without white space, with A-Z lowered. A null text, or one without words, has
     the size 0 and no links; a text with fewer than ``size`` words has one n-gram, the
-    whole sequence. Rows with a null id get their size, and the group of equal texts.
+    whole sequence. Rows with a null id are grouped as well.
     Rows that repeat an id are grouped one by one. ``percent`` is at least 75.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = written(own.mapInArrow(_fingerprints(size), "id long, n_shingles long, print long"), "prints")
+    rows = written(own.mapInArrow(_fingerprints(size, percent), "id long, n_shingles long, counted long, print long"),
+                   "prints")
     distinct = written(rows.where("print is not null").groupBy("print")
-                       .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n")), "distinct")
+                       .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n"), F.min("counted").alias("counted")),
+                       "distinct")
     buckets = partitions(spark)
-    shared = (own.select("text").mapInArrow(_dealt(size, buckets),
-                                            "bucket int, prints binary, counts binary, ngrams binary")
-              .groupBy("bucket").applyInArrow(_shared, "print long, shared long")
-              .groupBy("print").agg(F.sum("shared").alias("shared")))
-    wanted = (distinct.join(shared, "print").where(f"100 * shared >= {percent} * n and n > 1")
-              .select("id", F.col("print").alias("wanted")))
-    sets = written(own.join(written(wanted, "wanted"), "id").select("text", "wanted")
-                   .mapInArrow(_candidate_sets(size), "print long, n long, ngrams binary"), "sets")
+    shared = (own.select("text").mapInArrow(_dealt(size, percent, buckets),
+                                            "bucket int, counts boolean, prints binary, values binary")
+              .groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, prints binary, values binary")
+              .groupBy("bucket").applyInArrow(_summed, "print long, shared long"))
+    spare = F.floor(F.col("n") * (100 - percent) / 100)  # n-grams that a linked set may have on its own
+    wanted = written(distinct.join(shared, "print", "left").where(spare > 0)
+                     .where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= spare).select("print"), "wanted")
+    bits = spark.sparkContext.broadcast(_filter(wanted))
+    sets = own.select("text").mapInArrow(_candidate_sets(size, bits), "print long, ngrams binary")
+    sets = written(sets.join(wanted, "print", "left_semi").dropDuplicates(["print"]), "sets")
     runs = sets.select("print", "ngrams").mapInArrow(_runs(percent), "run long, print long")
     runs = written(runs, "runs")
     ties = runs.join(runs.groupBy("run").agg(F.min("print").alias("low"), F.max("print").alias("high"))

@@ -13,26 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitecast.llm.packets import SCHEMA, packed, unpacked
 from bitecast.llm.tables import partitions, read
 from bitecast.llm.words import blocks
 
 
-def _packed(owners: np.ndarray, hashes: np.ndarray, kind: int, buckets: int, bucket: np.ndarray | None = None) -> list:
-    """Rows ``bucket, kind, ids, counts, hashes`` that hold the runs of many documents each."""
-    if bucket is None:
-        bucket = np.full(len(owners), int(owners[0]) % buckets if len(owners) else 0)
-    order = np.lexsort((owners, bucket))
-    bucket, owners, hashes = bucket[order], owners[order], hashes[order]
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    rows = []
-    for k in np.flatnonzero(np.diff(cuts)):
-        own = owners[cuts[k]:cuts[k + 1]]
-        new = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-        rows.append((int(k), kind, own[new].tobytes(), np.diff(new, append=len(own)).astype(np.int32).tobytes(),
-                     hashes[cuts[k]:cuts[k + 1]].tobytes()))
-    return rows
-
-
 def _dealt(size: int, buckets: int):
     """Deal the runs of each block of texts out by hash (kind 0).
 
@@ -54,37 +39,34 @@ def _dealt(size: int, buckets: int):
                 smallest = owners[new][np.cumsum(new) - 1]
                 repeated = (owners > smallest) & np.concatenate(
                     ([True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])))
-                rows = _packed(owners[new], hashes[new], 0, buckets, (hashes[new] % np.uint64(buckets)).astype(np.int64))
-                rows += _packed(owners[repeated], hashes[repeated], 1, buckets)
-                yield pa.record_batch([pa.array(c, t) for c, t in
-                                       zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 3))],
-                                      ["bucket", "kind", "ids", "counts", "hashes"])
+                yield packed(owners[new], hashes[new], (hashes[new] % np.uint64(buckets)).astype(np.int64), buckets)
+                yield packed(owners[repeated], hashes[repeated], owners[repeated] % buckets, buckets, kind=1)
     return run
 
 
-def _answers(table: pa.Table) -> pa.Table:
-    """Per document, the runs that a document with a smaller id holds as well."""
-    owners, hashes, known = [], [], []
-    for kind, ids, counts, runs in zip(*(table.column(c).to_pylist() for c in ("kind", "ids", "counts", "hashes"))):
-        ids, counts, runs = np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32), np.frombuffer(runs, np.uint64)
-        (known if kind else owners).append(np.repeat(ids, counts))
-        (known if kind else hashes).append(runs)
-    answer_ids, answers = known[::2], known[1::2]
-    if owners:
-        owners, hashes = np.concatenate(owners), np.concatenate(hashes)
+def _answers(buckets: int):
+    """Of one bucket of runs, those that a document with a smaller id holds as well, dealt by document."""
+    def run(table: pa.Table) -> pa.Table:
+        owners, hashes = unpacked(table, np.uint64)
         order = np.argsort(hashes, kind="stable")
         owners, hashes = owners[order], hashes[order]
-        new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
-        smallest = np.minimum.reduceat(owners, np.flatnonzero(new))[np.cumsum(new) - 1]
-        answer_ids.append(owners[owners > smallest])
-        answers.append(hashes[owners > smallest])
-    ids, runs = np.concatenate(answer_ids), np.concatenate(answers)
-    order = np.argsort(ids, kind="stable")
-    ids, runs = ids[order], runs[order]
-    new = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
-    return pa.table({"id": pa.array(ids[new], pa.int64()),
-                     "runs": pa.array([runs[i:j].tobytes() for i, j in zip(new, np.append(new[1:], len(ids)))],
-                                      pa.binary())})
+        if len(hashes):
+            new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+            repeated = owners > np.minimum.reduceat(owners, np.flatnonzero(new))[np.cumsum(new) - 1]
+            owners, hashes = owners[repeated], hashes[repeated]
+        known, answers = unpacked(table, np.uint64, kind=1)
+        owners, hashes = np.concatenate((owners, known)), np.concatenate((hashes, answers))
+        return pa.Table.from_batches([packed(owners, hashes, owners % buckets, buckets)])
+    return run
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row for each document with repeated runs."""
+    owners, hashes = unpacked(table, np.uint64)
+    order = np.argsort(owners, kind="stable")
+    ids, starts = np.unique(owners[order], return_index=True)
+    runs = [part.tobytes() for part in np.split(hashes[order], starts[1:])] if len(ids) else []
+    return pa.table({"id": pa.array(ids, pa.int64()), "runs": pa.array(runs, pa.binary())})
 
 
 def _without(size: int):
@@ -101,7 +83,7 @@ def _without(size: int):
                     kept = words.data[words.offsets[i]:words.offsets[i + 1]].tobytes().split()
                     spans = []
                     if found:
-                        runs = np.unique(np.frombuffer(b"".join(found), np.uint64))
+                        runs = np.unique(np.frombuffer(found, np.uint64))
                         own = hashes[begin[i]:begin[i + 1]]
                         starts = np.flatnonzero(runs[np.minimum(np.searchsorted(runs, own), len(runs) - 1)] == own)
                         gap = np.flatnonzero(np.diff(starts) > size) + 1
@@ -129,11 +111,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared by 64-bit hashes.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    answers = (own.where("id is not null")
-               .mapInArrow(_dealt(size, partitions(docs.sparkSession)),
-                           "bucket int, kind int, ids binary, counts binary, hashes binary")
-               .groupBy("bucket").applyInArrow(_answers, "id long, runs binary")
-               .groupBy("id").agg(F.collect_list("runs").alias("runs")))
+    buckets = partitions(docs.sparkSession)
+    answers = (own.where("id is not null").mapInArrow(_dealt(size, buckets), SCHEMA)
+               .groupBy("bucket").applyInArrow(_answers(buckets), SCHEMA)
+               .groupBy("bucket").applyInArrow(_gathered, "id long, runs binary"))
     return (own.join(answers, "id", "left").select("id", "text", "runs")
             .mapInArrow(_without(size), "id long, text string, n_words long, removed array<struct<start:long,end:long>>")
             .withColumnRenamed("id", id_col))
