@@ -69,17 +69,29 @@ def _gathered(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(ids, pa.int64()), "runs": pa.array(runs, pa.binary())})
 
 
+def _compressed(batches):
+    """Texts on their way to a join, which would otherwise move them in full length."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
+        yield pa.record_batch([batch.column(0), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+                               pa.array([len(t) for t in texts], pa.int64())], ["id", "packed", "size"])
+
+
 def _without(size: int):
     """Cut the words that repeated runs cover."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches):
+        codec = pa.Codec("zstd")
         for batch in batches:
-            for row, words in blocks(batch.column(1)):
+            texts = [codec.decompress(t, n, asbytes=True) if n else b""
+                     for t, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            for row, words in blocks(pa.array(texts, pa.large_binary()).cast(pa.large_string())):
                 hashes, begin = words.windows(size)
                 n = np.diff(words.first)
                 texts, removed = [], []
-                for i, found in enumerate(batch.column(2)[row:row + len(n)].to_pylist()):
+                for i, found in enumerate(batch.column(3)[row:row + len(n)].to_pylist()):
                     kept = words.data[words.offsets[i]:words.offsets[i + 1]].tobytes().split()
                     spans = []
                     if found:
@@ -115,7 +127,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     answers = (own.where("id is not null").mapInArrow(_dealt(size, buckets), SCHEMA)
                .groupBy("bucket").applyInArrow(_answers(buckets), SCHEMA)
                .groupBy("bucket").applyInArrow(_gathered, "id long, runs binary"))
-    return (own.join(answers, "id", "left").select("id", "text", "runs")
+    return (own.mapInArrow(_compressed, "id long, packed binary, size long")
+            .join(answers, "id", "left").select("id", "packed", "size", "runs")
             .mapInArrow(_without(size), "id long, text string, n_words long, removed array<struct<start:long,end:long>>")
             .withColumnRenamed("id", id_col))
 
