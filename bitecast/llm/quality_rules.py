@@ -10,6 +10,7 @@ starts. The list becomes one Spark CASE expression, so applying it is a plain fi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,11 +92,21 @@ def rejected(rules: list[Rule]) -> Column:
     return verdict.otherwise(False)
 
 
-def _counts(rows: DataFrame, tests: list[str]) -> list[tuple[int, int]]:
-    """Poor and good rows that meet each test, in one aggregation."""
-    sums = [F.count_if(F.expr(f"({test}) AND {side}")) for test in tests for side in ("poor", "NOT poor")]
-    found = rows.agg(F.array(*sums)).first()[0]
-    return list(zip(found[::2], found[1::2]))
+def _scores(rows: DataFrame, cuts: list[list[float]]) -> dict[tuple[int, str, int], tuple[int, int]]:
+    """Poor and good rows on each side of each threshold, from one aggregation.
+
+    Keys are the statistic, the side and the number of the threshold. ``bins`` of a row says
+    for each statistic how many thresholds it reaches.
+    """
+    found = (rows.select("poor", F.posexplode("bins").alias("stat", "bin")).groupBy("stat", "bin")
+             .agg(F.count_if("poor").alias("p"), F.count_if(~F.col("poor")).alias("g")).collect())
+    out = {}
+    for stat, values in enumerate(cuts):
+        own = [(r.bin, r.p, r.g) for r in found if r.stat == stat]
+        for k in range(len(values)):
+            for side, part in ((">=", [r for r in own if r[0] > k]), ("<", [r for r in own if r[0] <= k])):
+                out[stat, side, k] = sum(r[1] for r in part), sum(r[2] for r in part)
+    return out
 
 
 def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3, precision: float = 0.95,
@@ -107,25 +118,31 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
     search stops at the first rule that fails, or that covers under ``min_poor`` poor rows.
     """
     names = list(RATIOS)
-    rows = labelled.where("n_words > 0 AND poor IS NOT NULL").select(
-        "poor", F.pmod(F.xxhash64(*COUNTS), F.lit(3)).alias("part"), *(F.expr(f"{RATIOS[n]}").alias(n) for n in names))
-    rows = written(rows, "labelled").persist()
-    shares = [k / (CUTS + 1) for k in range(1, CUTS + 1)]
-    poor = rows.where("poor")  # thresholds where poor documents lie
-    cuts = poor.agg(F.array(*(F.percentile_approx(n, F.array(*map(F.lit, shares)), 1000) for n in names))).first()[0]
-    tests = [(n, sign, v) for n, values in zip(names, cuts) for v in sorted(set(values or [])) for sign in (">=", "<=")]
-
-    def text(conditions) -> str:
-        return " AND ".join(f"{n} {sign} {v!r}D" for n, sign, v in conditions) or "true"
-
-    rules, free = [], "true"
-    while tests and len(rules) < max_rules:
+    rows = written(labelled.where("n_words > 0 AND poor IS NOT NULL").select(
+        "poor", F.pmod(F.xxhash64(*COUNTS), F.lit(3)).alias("part"), *(F.expr(RATIOS[n]).alias(n) for n in names)),
+        "labelled")
+    shares = F.array(*(F.lit(k / (CUTS + 1)) for k in range(1, CUTS + 1)))
+    found = rows.where("poor").agg(*(F.percentile_approx(n, shares, 1000) for n in names)).first()  # where poor ones lie
+    cuts = [sorted(set(values or [])) for values in found]
+
+    def reached(name: str, values: list[float]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, values)).cast("array<double>"), lambda cut: cut <= F.col(name)))
+
+    bins = F.array(*map(reached, names, cuts))
+    rows = written(rows.select("poor", "part", bins.alias("bins")), "binned")
+
+    def meets(conditions) -> Column:
+        tests = [F.col("bins")[stat] > k if side == ">=" else F.col("bins")[stat] <= k for stat, side, k in conditions]
+        return reduce(Column.__and__, tests, F.lit(True))
+
+    rules: list[Rule] = []
+    while len(rules) < max_rules:
         conditions: list = []
         best = 0.0
         while len(conditions) < max_conditions:
-            grow = rows.where(f"part < 2 AND {free} AND {text(conditions)}")
-            scored = [((p / (p + g + 1.0)) * (p / (p + 20.0)), test)
-                      for test, (p, g) in zip(tests, _counts(grow, [text([t]) for t in tests])) if p >= min_poor]
+            scored = [(p / (p + g + 1.0) * p / (p + 20.0), test)
+                      for test, (p, g) in _scores(rows.where(F.col("part") < 2).where(meets(conditions)), cuts).items()
+                      if p >= min_poor]
             score, test = max(scored, default=(0.0, None))
             if score <= best:
                 break
@@ -134,16 +151,15 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
         if not conditions:
             break
         shorter = [conditions[:k] for k in range(1, len(conditions) + 1)]
-        held = _counts(rows.where(f"part = 2 AND {free}"), [text(c) for c in shorter])
-        value, kept = max(((p - g) / (p + g + 1.0), -len(c), c) for c, (p, g) in zip(shorter, held))[::2]
-        held_poor, held_good = held[len(kept) - 1]
-        every = _counts(rows.where(free), [text(kept)])[0]
-        if (value <= 0 or held_poor < precision * (held_poor + held_good) or every[0] < min_poor
-                or every[0] < precision * sum(every)):
+        held = rows.agg(*(F.count_if(F.expr(f"{part} {poor}") & meets(c)) for c in shorter for part in ("part = 2 AND", "")
+                          for poor in ("poor", "NOT poor"))).first()
+        counts = [held[4 * k:4 * k + 4] for k in range(len(shorter))]
+        k = max(range(len(shorter)), key=lambda k: ((counts[k][0] - counts[k][1]) / (sum(counts[k][:2]) + 1.0), -k))
+        held_poor, held_good, poor, good = counts[k]
+        if not held_poor or held_poor < precision * (held_poor + held_good) or poor < max(min_poor, precision * (poor + good)):
             break
-        rules.append(Rule(tuple(kept)))
-        free += f" AND NOT ({text(kept)})"
-    rows.unpersist()
+        rules.append(Rule(tuple((names[stat], side, cuts[stat][cut]) for stat, side, cut in shorter[k])))
+        rows = rows.where(~meets(shorter[k]))
     return rules
 
 
