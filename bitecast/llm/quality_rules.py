@@ -68,13 +68,15 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     covered = F.expr("""
         coalesce(aggregate(_again, struct(0L AS n, -3 AS last),
             (s, i) -> struct(s.n + least(3, i - s.last) AS n, i AS last), s -> s.n), 0L)""")
-    return (df.withColumn("n_repeat_words", covered)
-            .withColumn("word_chars", F.length(bare).cast("long"))
-            .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"))
-            .withColumn("n_capitals", (F.length(text) - F.length(F.translate(text, capitals, ""))).cast("long"))
-            .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
-            .drop("_words", "_windows", "_again"))
+    counts = F.struct(
+        "n_words", F.length(bare).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        covered.alias("n_repeat_words"),
+        (F.length(text) - F.length(F.translate(text, capitals, ""))).cast("long").alias("n_capitals"),
+        F.size(lines).cast("long").alias("n_lines"))
+    # A generator's columns are computed once; plain ones would be copied into every filter on them.
+    return df.select(*docs.columns, F.inline_outer(F.array(counts)))
 
 
 def base_failed() -> Column:
