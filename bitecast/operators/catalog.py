@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from bitecast.functions.display import kst_long
 
-# Upper bound on catalog rows attached to every user.
-MAX_CATALOG = 100_000
-
 
 def favorites_apply(changes: DataFrame) -> DataFrame:
     """Apply a watchlist change log: per (user_id, species) the change with the largest seq decides.
@@ -37,21 +34,17 @@ def top_favorites(watchlist: DataFrame, k: int = 5) -> DataFrame:
 def catalog_favorites(users: DataFrame, master: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The whole catalog for every user with the user's favourite flag and each species' favourite count.
 
-    The user x species grid is the requested output.  The catalog is a
-    fixed-size dimension: its size is checked, it is folded into one array row
-    that is attached to every user, and the array is exploded in place, so the
-    user table is never shuffled to build the grid.
+    The user x species grid is the requested output.  The catalog is folded into one array row
+    that is attached to every user, and the array is exploded in place, so the user table is
+    never shuffled to build the grid.
     """
     species = master.select("species").distinct()
-    n_species = species.count()
-    if n_species > MAX_CATALOG:
-        raise ValueError(f"catalog has {n_species} species, above the {MAX_CATALOG} limit for attaching")
     counts = favorite_counts(watchlist)
     catalog = species.join(counts, "species", "left").withColumn(
         "n_favorites", F.coalesce(F.col("n_favorites"), F.lit(0)).cast("long"))
     catalog_row = catalog.agg(F.collect_list(F.struct("species", "n_favorites")).alias("catalog"))
     uids = users.select(F.col("id").alias("user_id")).distinct()
-    grid = (uids.join(F.broadcast(catalog_row), how="inner")
+    grid = (uids.join(catalog_row, how="inner")
             .select("user_id", F.explode("catalog").alias("c")).select("user_id", "c.species", "c.n_favorites"))
     flagged = grid.join(watchlist.select("user_id", "species", F.lit(True).alias("is_favorite")),
                         ["user_id", "species"], "left")

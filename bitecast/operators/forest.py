@@ -1,11 +1,8 @@
-"""Scoring with an imported 4-class forest, and the ordinal state/score.
-
-The forest comes as a node table (tree, node, feature, threshold, left_child,
-right_child, value).  A small forest is compiled into one native ``CASE WHEN``
-expression per tree, so scoring stays inside whole-stage code generation with
-no Python worker.  A forest above ``MAX_EXPRESSION_NODES`` is scored by a
-vectorised numpy traversal in ``mapInArrow`` with the node arrays shipped once
-per task; the node count is checked before either path is chosen.
+"""Scoring with an imported 4-class forest, and the ordinal state and score.
+
+The forest comes as a node table (tree, node, feature, threshold, left_child, right_child,
+value). Rows walk down all trees together, as numpy arrays inside Arrow batches, so a
+forest of any size takes the same path.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ FOREST_FEATURES = [
 ]
 N_CLASSES = 4
 LEAF = -2
-MAX_EXPRESSION_NODES = 4096
-# Hard bound on what is brought to the driver and shipped to tasks.
-MAX_FOREST_NODES = 2_000_000
 
 
 class Forest:
@@ -43,29 +37,12 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "Forest":
         """Load a node table (one job); repeated (tree, node) rows are copies."""
-        rows = nodes.dropDuplicates(["tree", "node"]).limit(MAX_FOREST_NODES + 1).collect()
-        if len(rows) > MAX_FOREST_NODES:
-            raise ValueError(f"forest has more than {MAX_FOREST_NODES} nodes")
-        return cls(rows)
+        return cls(nodes.dropDuplicates(["tree", "node"]).collect())
 
     @property
     def n_nodes(self) -> int:
         return sum(len(t) for t in self.trees.values())
 
-    # -- native expression path -------------------------------------------------
-    def _tree_sql(self, tree: dict, node: int, feats: list[str]) -> str:
-        feature, threshold, left, right, value = tree[node]
-        if feature == LEAF:
-            return "array(" + ", ".join(_double_sql(v) for v in value) + ")"
-        return (f"CASE WHEN {feats[feature]} <= {_double_sql(threshold)} THEN {self._tree_sql(tree, left, feats)} "
-                f"ELSE {self._tree_sql(tree, right, feats)} END")
-
-    def tree_columns(self, feature_cols: list[str]) -> list[Column]:
-        """One ``array<double>`` leaf distribution per tree, as native SQL expressions."""
-        feats = [f"coalesce(CAST(`{c}` AS DOUBLE), 0.0D)" for c in feature_cols]
-        return [F.expr(self._tree_sql(self.trees[t], 0, feats)) for t in sorted(self.trees)]
-
-    # -- vectorised fallback ----------------------------------------------------
     def _arrays(self):
         import numpy as np
 
@@ -121,25 +98,9 @@ class Forest:
         return df.mapInArrow(run, schema)
 
 
-def _double_sql(v: float) -> str:
-    """An exact double literal (shortest round-trip text)."""
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
 def with_probabilities(df: DataFrame, forest: Forest, out: str = "p") -> DataFrame:
-    """Add the forest's class probabilities for the columns named in ``FOREST_FEATURES``.
-
-    Each tree is evaluated once into its own column, then the leaf
-    distributions are averaged; the tree columns are dropped again.
-    """
-    if forest.n_nodes > MAX_EXPRESSION_NODES:
-        return forest.score_arrow(df, FOREST_FEATURES, out)
-    trees = forest.tree_columns(FOREST_FEATURES)
-    names = [f"_tree{i}" for i in range(len(trees))]
-    with_trees = df.select("*", *[t.alias(n) for t, n in zip(trees, names)])
-    mean = ", ".join(
-        "(" + " + ".join(f"{n}[{k}]" for n in names) + f") / {float(len(names))!r}D" for k in range(N_CLASSES))
-    return with_trees.select(*[F.col(f"`{c}`") for c in df.columns], F.expr(f"array({mean})").alias(out))
+    """Add the forest's class probabilities for the columns named in ``FOREST_FEATURES``."""
+    return forest.score_arrow(df, FOREST_FEATURES, out)
 
 
 def predicted_class(p: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bitecast.config import SETTINGS, as_utc
@@ -69,50 +69,66 @@ def report_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.debounce(_validated(Tables(spark, data_dir)).filter(F.col("accepted")))
 
 
-def report_intake(spark: SparkSession, data_dir: str, processed_ids: DataFrame | None = None) -> DataFrame:
+def report_intake(spark: SparkSession, data_dir: str, processed_ids: DataFrame | None = None,
+                  stored: DataFrame | None = None) -> DataFrame:
     """Stored reports after upserting the debounced, snapshotted new events.
 
-    A stored report always starts its own chain and never merges with another
-    stored report; events within the gap after it overwrite its label,
-    snapshot, source and time but keep its id.  ``processed_ids`` (column
-    ``id``) lists events already taken in by an earlier run; they are skipped.
+    Items at most 15 minutes apart form chains; a chain holds at most one stored report and
+    takes its id, wherever it stands.  A chain of events alone gets an id above all stored
+    ones.  The last item gives label, snapshot, source and time.  ``processed_ids`` (column
+    ``id``) lists events taken in by an earlier run; ``stored`` replaces the reports table.
     """
     t = Tables(spark, data_dir)
+    stored = (t.reports if stored is None else stored).dropDuplicates(["id"])
+    top = stored.agg(F.max("id")).first()[0] or 0
+    low = t.report_events.agg(F.min("id")).first()[0] or 0
     new = _accepted_with_snapshot(t)
     if processed_ids is not None:
         new = new.join(processed_ids.select("id"), "id", "left_anti")
-    stored = t.reports.dropDuplicates(["id"]).withColumn("_stored", F.lit(True))
-    items = new.select(*REPORT_COLUMNS).withColumn("_stored", F.lit(False)).unionByName(stored)
-    items = items.withColumn("waterbody", F.col("top_waterbody"))
-    chained = rp.chain_ids(items, rp.DEBOUNCE_KEY, starts_chain=F.col("_stored"))
-    order = F.struct("labeled_at", "id")
-    rest = [c for c in REPORT_COLUMNS if c not in ("id", "user_id", "species", "window_key")]
-    merged = chained.groupBy(*rp.DEBOUNCE_KEY, "chain").agg(
-        F.min_by("id", order).alias("id"), F.max_by(F.struct(*rest), order).alias("last"))
-    return merged.select("id", "user_id", "species", "window_key", "last.*").select(*REPORT_COLUMNS)
+    items = new.select(*REPORT_COLUMNS).withColumn("is_event", F.lit(1)).unionByName(
+        stored.select(*REPORT_COLUMNS).withColumn("is_event", F.lit(0)))
+    key = ["user_id", "species", "top_waterbody", "window_key"]
+    order = ["labeled_at", "is_event", "id"]
+    chained = rp.chain_ids(items, key, order)
+    before = Window.partitionBy(*key, "chain").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    chained = chained.withColumn("part", F.greatest(F.sum(1 - F.col("is_event")).over(before) - 1, F.lit(0)))
+    rest = [c for c in REPORT_COLUMNS if c not in ("id", *key)]
+    merged = chained.groupBy(*key, "chain", "part").agg(
+        F.max(F.when(F.col("is_event") == 0, F.col("id"))).alias("stored_id"),
+        F.min_by("id", F.struct(*order)).alias("event_id"), F.max_by(F.struct(*rest), F.struct(*order)).alias("last"))
+    own = F.coalesce("stored_id", F.col("event_id") + F.lit(top + 1 - low)).alias("id")
+    return merged.select(own, *key, "last.*").select(*REPORT_COLUMNS)
+
+
+def _finished(spark: SparkSession, folder: str) -> DataFrame | None:
+    return spark.read.parquet(folder) if path_exists(spark, folder) else None
 
 
 def run_report_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the new reports version, the quarantined rejects and the processed event ids.
+    """Take new events into the latest version of the reports and publish the next version.
 
-    Outputs go to fresh folders under ``out_dir``; the stored reports are never
-    overwritten in place.  A rerun skips event ids recorded by earlier runs.
+    A version counts once the ids of its events are in the ledger, which is written last. A
+    run that stopped before that leaves only files that nobody reads, and the next run
+    repeats its work.  Without new events the latest version stays.
     """
     t = Tables(spark, data_dir)
     ledger_path = os.path.join(out_dir, "processed_event_ids")
-    processed = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
-    reports = report_intake(spark, data_dir, processed)
-    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    reports_path = os.path.join(out_dir, "reports", f"v={version}")
-    reports.write.parquet(reports_path)
-    rejects = _validated(t).filter(~F.col("accepted"))
-    if processed is not None:
-        rejects = rejects.join(processed, "id", "left_anti")
-    rejects.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
+    ledger = _finished(spark, ledger_path)
+    latest = ledger.agg(F.max("version")).first()[0] if ledger is not None else None
+    processed = ledger.select("id") if ledger is not None else None
     ids = rp.distinct_events(t.report_events).select("id")
-    if processed is not None:
+    if latest is not None:
         ids = ids.join(processed, "id", "left_anti")
-    ids.write.mode("append").parquet(ledger_path)
+        if ids.isEmpty():
+            path = os.path.join(out_dir, "reports", latest)
+            return {"reports_path": path, "n_reports": spark.read.parquet(path).count()}
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
+    stored = spark.read.parquet(os.path.join(out_dir, "reports", latest)) if latest is not None else None
+    reports_path = os.path.join(out_dir, "reports", version)
+    report_intake(spark, data_dir, processed, stored).write.parquet(reports_path)
+    rejects = _validated(t).filter(~F.col("accepted")).join(ids, "id", "left_semi")
+    rejects.write.parquet(os.path.join(out_dir, "quarantine", version))
+    ids.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(ledger_path)
     return {"reports_path": reports_path, "n_reports": spark.read.parquet(reports_path).count()}
 
 
@@ -126,6 +142,14 @@ def label_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("n_changed", F.lit(n_changed).cast("long"))
 
 
+def write_renamed_labels(spark: SparkSession, data_dir: str, out_path: str) -> int:
+    """Write the reports table with current label names to a new path; returns how many changed."""
+    reports = Tables(spark, data_dir).reports.dropDuplicates(["id"])
+    old = F.col("label").isin(*SETTINGS.explore_aliases)
+    reports.withColumn("label", F.when(old, F.lit("explore")).otherwise(F.col("label"))).write.parquet(out_path)
+    return reports.where(old).count()
+
+
 def user_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each user's stored reports since the weekly reset, 0 when none."""
     t = Tables(spark, data_dir)

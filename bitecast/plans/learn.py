@@ -84,7 +84,7 @@ def score_label_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlation between each stored report's frozen score and its label class."""
     rows = training_set(spark, data_dir).filter(F.col("score").isNotNull()).select("id", "score", "y")
     ranked = tr.average_ranks(tr.average_ranks(rows, "score", "r_score"), "y", "r_y")
-    return ranked.agg(F.count(F.lit(1)).alias("n"), F.corr("r_score", "r_y").alias("rho")).select(
+    return ranked.agg(F.count(F.lit(1)).alias("n"), F.try_divide(F.covar_pop("r_score", "r_y"), F.stddev_pop("r_score") * F.stddev_pop("r_y")).alias("rho")).select(
         "n", F.when(F.col("n") >= 2, F.col("rho")).alias("rho"))
 
 

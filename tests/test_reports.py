@@ -57,8 +57,8 @@ def test_window_normalisation(spark):
 
 
 def users_table(spark):
-    rows = [(1, "admin", "Admin", True), (2, "alice", "Alice", True), (3, "bob", "Bob", True),
-            (4, "hidden", "Hidden", False), (5, "noname", None, True), (6, "old", "Old", None)]
+    rows = [(1, "admin", "Boss", True), (21, "mara", "Mara", True), (22, "joon", "Joon", True), (23, "ivo", "Ivo", True),
+            (24, "shy", "Shy", False), (25, "blank", "", True), (26, "legacy", "Legacy", None), (27, "idle", "Idle", True)]
     return spark.createDataFrame([(i, u, n, v, dt.datetime(2026, 1, 1)) for i, u, n, v in rows], SCHEMAS["users"])
 
 
@@ -74,33 +74,26 @@ def reports_table(spark, counts, when=dt.datetime(2026, 6, 10, 10, 0)):
 AS_OF = dt.datetime(2026, 6, 13, 0, 0)
 
 
-def test_leaderboard(spark):
-    old = dt.datetime(2026, 6, 1, 10, 0)
-    reports = reports_table(spark, [(2, 3, "A", None), (3, 5, "A", None), (4, 10, "B", None), (5, 7, "B", None),
-                                    (1, 10, "C", None), (2, 100, "A", old)])
+def test_leaderboard_order_and_eligibility(spark):
+    early, late, last_week = (dt.datetime(2026, 6, *at) for at in ((9, 7), (9, 8), (7, 18, 59)))
+    reports = reports_table(spark, [(21, 2, "perch", late), (22, 2, "eel", late), (23, 2, "eel", early), (26, 4, "eel", late),
+                                    (24, 9, "eel", late), (25, 8, "eel", late), (1, 7, "eel", late), (23, 30, "eel", last_week)])
     users = users_table(spark)
     board = lb.weekly_leaderboard(reports, users, AS_OF).orderBy("position").collect()
-    assert [(r["user_id"], r["n_reports"]) for r in board] == [(3, 5), (2, 3)]
+    assert [(r["user_id"], r["n_reports"]) for r in board] == [(26, 4), (23, 2), (22, 2), (21, 2)]
     ranks = {r["user_id"]: (r["n_reports"], r["rank"]) for r in lb.user_rank(reports, users, AS_OF).collect()}
-    assert ranks[3] == (5, 1) and ranks[2] == (3, 2)
-    assert ranks[4] == (10, None) and ranks[5] == (7, None) and ranks[1] == (10, None)
+    assert [ranks[i] for i in (26, 23, 22, 21)] == [(4, 1), (2, 2), (2, 3), (2, 4)]
+    assert [ranks[i] for i in (24, 25, 1)] == [(9, None), (8, None), (7, None)]
     activity = {r["user_id"]: r["n_reports"] for r in lb.user_activity(reports, users, AS_OF).collect()}
-    assert activity[6] == 0 and activity[2] == 3
+    assert (activity[27], activity[23], activity[24]) == (0, 2, 9)
 
 
-def test_rank_tie_prefers_earlier_last_report(spark):
-    reports = reports_table(spark, [(2, 4, "A", dt.datetime(2026, 6, 10, 10, 0)),
-                                    (3, 4, "A", dt.datetime(2026, 6, 10, 5, 0))])
-    board = lb.weekly_leaderboard(reports, users_table(spark), AS_OF).orderBy("position").collect()
-    assert [r["user_id"] for r in board] == [3, 2]
-
-
-def test_top_reported_excludes_admin(spark):
-    old = dt.datetime(2026, 6, 1, 10, 0)
-    reports = reports_table(spark, [(2, 3, "A", None), (3, 1, "B", None), (1, 5, "C", None), (2, 1, "A", old)])
-    got = [(r["species"], r["n_reports"]) for r in
-           lb.top_reported(reports, users_table(spark), AS_OF).orderBy("position").collect()]
-    assert got == [("A", 3), ("B", 1)]
+def test_most_reported_species(spark):
+    last_week = dt.datetime(2026, 6, 5)
+    reports = reports_table(spark, [(21, 2, "perch", None), (22, 1, "bream", None), (24, 1, "bream", None), (23, 1, "eel", None),
+                                    (1, 6, "pike", None), (21, 5, "eel", last_week)])
+    top = lb.top_reported(reports, users_table(spark), AS_OF).orderBy("position").collect()
+    assert [(r["species"], r["n_reports"]) for r in top] == [("bream", 2), ("perch", 2), ("eel", 1)]
 
 
 def test_upgrade_defaults(spark):

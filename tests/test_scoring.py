@@ -17,52 +17,37 @@ STUB_TREE = [
 ]
 
 
-def four_states(spark):
-    rows = []
-    i = 0
-    for k in range(8):  # carp: 8 rare, 7 alike baits and 1 other
-        i += 1
-        rows.append((i, "carp", 42000 + 100 * k, "lake", "Worm" if k < 7 else "Corn", 0))
-    for k in range(2):  # taimen: 2 trophy and 5 normal, all alike
-        i += 1
-        rows.append((i, "taimen", 55000 + 100 * k, "river", "Spoon", 0))
-    for k in range(5):
-        i += 1
-        rows.append((i, "taimen", 38000 + 100 * k, "river", "Spoon", 0))
-    for k in range(7):  # trout: 7 trophy, all different baits
-        i += 1
-        rows.append((i, "trout", 11000 + 100 * k, "creek", f"Fly {k}", 0))
-    for k, w in enumerate((1900, 1950)):  # crucian: 2 records only
-        i += 1
-        rows.append((i, "crucian", w, "pond", "Dough", 0))
-    c = catches(spark, rows)
-    m = master(spark, [("carp", 28000, 40000), ("taimen", 50000, 80000), ("trout", 10000, 13000),
-                       ("crucian", 1800, 2900), ("ide", 2000, 3000)])
+def five_species(spark):
+    """One site per state, a site with too few records, and a species nobody caught."""
+    fish = {  # weights, and the baits they took in turn
+        "zander": ("canal", [910, 905, 902, 901, 900, 120], ["Minnow", "Shad", "Minnow", "Leech", "Minnow", "Frog"]),
+        "perch": ("quarry", [480, 310, 305, 90, 80, 70], ["Maggot", "Maggot", "Jig", "Maggot", "Jig", "Maggot"]),
+        "bream": ("weir", [2100, 2200, 2300, 2400, 2500], ["Pea", None, None, "", None]),
+        "roach": ("ditch", [15, 16, 17, 18], ["Bread", "Rice", "Bread", "Rice"]),
+    }
+    rows = [(place, weight, bait, name) for name, (place, weights, baits) in fish.items() for weight, bait in zip(weights, baits)]
+    c = catches(spark, [(i, name, weight, place, bait, i) for i, (place, weight, bait, name) in enumerate(rows)])
+    m = master(spark, [("zander", 500, 900), ("perch", 300, 450), ("bream", 2000, 4000), ("roach", 40, 60), ("eel", 1, 2)])
     return c, m, Forest.from_nodes(forest(spark, [STUB_TREE]))
 
 
-def test_four_states(spark):
-    c, m, f = four_states(spark)
-    scores = sc.site_scores(c, m, f, AS_OF).filter(F.col("window_key") == "today")
-    got = {r["species"]: r for r in scores.collect()}
-    assert [(got[s]["n_rare"], got[s]["n_trophy"], got[s]["n_normal"]) for s in ("carp", "taimen", "trout", "crucian")] \
-        == [(8, 0, 0), (0, 2, 5), (0, 7, 0), (0, 2, 0)]
-    assert [got[s]["consistency"] for s in ("carp", "taimen", "trout", "crucian")] == [88, 100, 14, 100]
-    assert [(got[s]["state"], got[s]["score"]) for s in ("carp", "taimen", "trout", "crucian")] == [
-        ("strong", 100.0), ("active", 66.7), ("explore", 33.3), ("inactive", 0.0)]
-    assert got["crucian"]["low_sample"] and got["crucian"]["p"] is None
+def test_site_of_each_state(spark):
+    c, m, f = five_species(spark)
+    got = {r["species"]: r for r in sc.site_scores(c, m, f, AS_OF).filter(F.col("window_key") == "today").collect()}
+    found = {s: (r["n_rare"], r["n_trophy"], r["n_normal"], r["consistency"], r["state"], r["score"]) for s, r in got.items()}
+    assert found == {"zander": (5, 0, 1, 50, "strong", 100.0), "perch": (1, 2, 3, 67, "active", 66.7),
+                     "bream": (0, 5, 0, 100, "explore", 33.3), "roach": (0, 0, 4, 50, "inactive", 0.0)}
+    assert [s for s, r in got.items() if r["low_sample"]] == ["roach"] and got["roach"]["p"] is None
 
 
 def test_cards_and_order(spark):
-    c, m, f = four_states(spark)
+    c, m, f = five_species(spark)
     cards = sc.all_cards(m, sc.best_site(sc.site_scores(c, m, f, AS_OF)))
-    assert cards.count() == 10
+    assert cards.count() == 2 * m.count()
     ranked = sc.rank_cards(cards.filter(F.col("window_key") == "today"), [])
-    order = [r["species"] for r in ranked.orderBy("position").collect()]
-    assert order == ["carp", "taimen", "trout", "crucian", "ide"]
-    ide = cards.filter((F.col("species") == "ide") & (F.col("window_key") == "6h")).first()
-    assert (ide["state"], ide["score"], ide["low_sample"], ide["n_total"], ide["top_waterbody"]) == \
-        ("inactive", 0.0, True, 0, None)
+    assert [r["species"] for r in ranked.orderBy("position").collect()] == ["zander", "perch", "bream", "roach", "eel"]
+    empty = cards.filter((F.col("species") == "eel") & (F.col("window_key") == "6h")).first()
+    assert (empty["state"], empty["score"], empty["n_total"], empty["top_waterbody"]) == ("inactive", 0.0, 0, None)
 
 
 def test_windows_bounds(spark):
@@ -129,15 +114,17 @@ def test_ordinal_helpers(spark):
     assert [(r["s"], r["v"]) for r in got] == [("inactive", 50.0), ("explore", 50.0), ("active", 66.7)]
 
 
-def test_forest_paths_agree(spark, sf001):
-    from bitecast.operators.forest import FOREST_FEATURES, with_probabilities
+def test_forest_equals_walking_the_trees(spark, sf001):
+    from bitecast.operators.forest import FOREST_FEATURES, LEAF, with_probabilities
     from bitecast.sources.tables import Tables
 
     t = Tables(spark, sf001)
     f = Forest.from_nodes(t.forest_nodes)
-    reports = t.reports.select("id", *FOREST_FEATURES)
-    native = with_probabilities(reports, f).select("id", F.col("p").alias("a"))
-    arrow = f.score_arrow(reports, FOREST_FEATURES, "b").select("id", "b")
-    rows = native.join(arrow, "id").collect()
-    assert rows and all(r["a"] == r["b"] for r in rows)
-    assert all(abs(sum(r["a"]) - 1.0) < 1e-12 for r in rows)
+    for r in with_probabilities(t.reports.select("id", *FOREST_FEATURES), f).collect():
+        total = [0.0] * 4
+        for tree in f.trees.values():
+            node = tree[0]
+            while node[0] != LEAF:
+                node = tree[node[2] if (r[FOREST_FEATURES[node[0]]] or 0.0) <= node[1] else node[3]]
+            total = [a + b for a, b in zip(total, node[4])]
+        assert r["p"] == [v / len(f.trees) for v in total]
