@@ -345,7 +345,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .groupBy("bucket").applyInArrow(_shared(buckets), "bucket int, prints binary, values binary")
               .groupBy("bucket").applyInArrow(_summed, "print long, shared long"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)  # n-grams that a linked set may have on its own
-    wanted = written(distinct.join(shared, "print", "left").where(spare > 0)
+    grows = F.col("n") * (100 - percent) >= percent  # the set and one n-gram more are similar enough
+    wanted = written(distinct.join(shared, "print", "left").where(grows)
                      .where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= spare).select("print"), "wanted")
     bits = spark.sparkContext.broadcast(_filter(wanted))
     sets = own.select("text").mapInArrow(_candidate_sets(size, bits), "print long, ngrams binary")

@@ -45,6 +45,8 @@ def made_up_texts():
                 texts.append("  ".join(words))
     passage = " ".join(rng.choices(vocabulary, k=60))  # shared by texts that are not similar
     texts += [passage + " " + " ".join(rng.choices(vocabulary, k=rng.randint(3, 80))) for _ in range(40)]
+    longer = rng.choices(vocabulary, k=18)  # short texts that only differ by words at the end
+    texts += [" ".join(longer[:n]) for n in range(2, 19)]
     rng.shuffle(texts)
     return texts
 
