@@ -72,9 +72,19 @@ def ship_by_value(module) -> None:
         pass
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that a path names (local, HDFS, object store), and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists."""
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
