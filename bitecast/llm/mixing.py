@@ -46,7 +46,6 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 8) -> D
             present = F.sum("weight").over(Window.partitionBy(name))
             fitted = fitted.withColumn("weight", F.when(present > 0, F.col("weight") * F.coalesce(f"_{name}", F.lit(0.0))
                                                         / present).otherwise(0.0))
-        fitted = written(fitted, "cells")
     return fitted.drop(*(f"_{name}" for name in targets))
 
 
