@@ -105,14 +105,12 @@ def regroup_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     return regroup_stats(partials, [*keys, "bait", *extra])
 
 
-def site_features(partials: DataFrame, keys: list[str] | None = None, top_bait: bool = True) -> DataFrame:
+def site_features(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Counts, consistency, family consistency, top bait and ratios per key, from per-bait partials.
 
     A straight chain of aggregations, (key, bait) -> (key, family) -> key, so
     the partials are computed once: each family keeps its own best raw bait,
-    and the best of those is the key's top bait.  With ``top_bait=False`` the
-    bait name is not carried (only its count, which the consistency needs), so
-    every step stays a hash aggregation.
+    and the best of those is the key's top bait.
     """
     keys = keys or SITE_KEYS
     hb = has_bait(F.col("bait"))
@@ -120,8 +118,7 @@ def site_features(partials: DataFrame, keys: list[str] | None = None, top_bait:
     stat_aggs = [*[F.sum(c).alias(c) for c in COUNT_COLUMNS],
                  F.sum("w_sum").alias("w_sum"), F.max("w_max").alias("w_max"), F.min("w_min").alias("w_min"),
                  F.max("trophy_g").alias("trophy_g"), F.max("rare_trophy_g").alias("rare_trophy_g")]
-    best_bait = (F.min_by(F.col("bait"), F.when(hb, F.struct((-n).alias("neg_n"), F.col("bait"))))
-                 if top_bait else F.lit(None).cast("string"))
+    best_bait = F.min_by(F.col("bait"), F.when(hb, F.struct((-n).alias("neg_n"), F.col("bait"))))
     per_family = with_family(partials).groupBy(*keys, "family").agg(
         *stat_aggs,
         best_bait.alias("best_bait"),
@@ -130,8 +127,7 @@ def site_features(partials: DataFrame, keys: list[str] | None = None, top_bait:
     )
     fam_ok = has_bait(F.col("family"))
     best = F.col("best_bait")
-    top = (F.min_by(best, F.when(best.isNotNull(), F.struct((-F.col("best_n")).alias("neg_n"), best)))
-           if top_bait else F.lit(None).cast("string"))
+    top = F.min_by(best, F.when(best.isNotNull(), F.struct((-F.col("best_n")).alias("neg_n"), best)))
     site = per_family.groupBy(*keys).agg(
         *stat_aggs,
         top.alias("top_bait"),

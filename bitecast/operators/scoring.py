@@ -53,19 +53,19 @@ def site_scores(catches: DataFrame, master: DataFrame, forest: Forest, as_of=Non
     return score_features(features, forest).select(*SITE_SCORE_COLUMNS)
 
 
-def best_site(scores: DataFrame) -> DataFrame:
-    """The representing site per (species, window_key), plus the species' site count.
+def best_site(scores: DataFrame, keys: tuple | list = ("species", "window_key")) -> DataFrame:
+    """The representing site per species and window (and cycle, where ``keys`` has it), plus the site count.
 
     Expressed as an aggregate (``min_by`` over a sort key) so partial aggregation
     runs before the shuffle.
     """
-    keep = [c for c in scores.columns if c not in ("species", "window_key")]
+    keep = [c for c in scores.columns if c not in keys]
     order = F.struct((-F.col("score")).alias("s"), (-F.col("n_total")).alias("n"), F.col("waterbody"))
-    best = scores.groupBy("species", "window_key").agg(
+    best = scores.groupBy(*keys).agg(
         F.min_by(F.struct(*keep), order).alias("best"),
         F.count(F.lit(1)).alias("n_sites"),
     )
-    return best.select("species", "window_key", "best.*", "n_sites")
+    return best.select(*keys, "best.*", "n_sites")
 
 
 def empty_card_values() -> dict:
@@ -84,12 +84,12 @@ def species_windows(species: DataFrame, windows=None) -> DataFrame:
     return species.withColumn("window_key", F.explode(keys))
 
 
-def cards_for(species_windows_df: DataFrame, best: DataFrame) -> DataFrame:
-    """Cards for the given (species, window_key) rows: the best site, or an empty card."""
-    b = best.select("species", "window_key",
+def cards_for(species_windows_df: DataFrame, best: DataFrame, keys: tuple | list = ("species", "window_key")) -> DataFrame:
+    """Cards for the given rows of ``keys``: the best site, or an empty card."""
+    b = best.select(*keys,
                     *[F.col(c).alias(f"b_{c}") for c in CARD_COLUMNS[2:-1]],
                     F.col("waterbody").alias("b_top_waterbody"))
-    joined = species_windows_df.join(b, ["species", "window_key"], "left")
+    joined = species_windows_df.join(b, list(keys), "left")
     has = F.col("b_n_total").isNotNull()
     empty = empty_card_values()
     cols = [F.when(has, F.col(f"b_{c}")).otherwise(empty[c]).alias(c) for c in CARD_COLUMNS[2:]]

@@ -1,9 +1,7 @@
-"""Card refresh at one ``as_of`` (published as a versioned table) and replay over the whole history.
+"""Card refresh at one ``as_of`` (published as a versioned table), and scores over the whole history.
 
-The replay does not loop over cycles.  Catches are pre-aggregated once per
-(species, waterbody, first_seen), each partial is expanded to the cycles whose
-windows hold it (a contiguous range of cycle indexes), and the partials are
-regrouped per (cycle, site).  Every cycle is then scored in the same job.
+The history does not loop over cycles: ``operators.history`` gives the features of all
+sites at all cycles in one job, and the forest scores them together.
 """
 
 from __future__ import annotations
@@ -11,20 +9,16 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitecast.config import DEFAULT_AS_OF, DEFAULT_HISTORY_START, SETTINGS, as_utc
-from bitecast.functions.calendar import hours_since_reset
-from bitecast.operators import features as feat
+from bitecast.config import DEFAULT_HISTORY_START, SETTINGS, as_utc
+from bitecast.operators import history as hist
 from bitecast.operators import scoring as sc
+from bitecast.operators.catalog import favorites_apply
 from bitecast.operators.forest import Forest
-from bitecast.operators.reports import catch_partials
 from bitecast.sources.tables import Tables
 
-CYCLE_KEYS = ["cycle_at", "species", "window_key", "waterbody"]
-
-
 def cards_at(t: Tables, as_of) -> DataFrame:
     best = sc.best_site(sc.site_scores(t.catches, t.species_master, Forest.from_nodes(t.forest_nodes), as_of))
     return sc.all_cards(t.species_master, best)
@@ -58,10 +52,18 @@ def current_cards(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def _cycle_index(ts, start: _dt.datetime, step_s: int, ceil: bool):
-    offset = F.unix_micros(ts) - F.lit(int(start.timestamp() * 1_000_000))
-    q = offset / F.lit(step_s * 1_000_000)
-    return (F.ceil(q) if ceil else F.floor(q)).cast("long")
+def _scored_cycles(t: Tables, start, end, top_bait: bool = False) -> DataFrame:
+    return sc.score_features(hist.cycle_features(t.catches, t.species_master, start, end, top_bait),
+                             Forest.from_nodes(t.forest_nodes))
+
+
+def site_history(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Each site's score and state at every 15-minute cycle from start to end, for trend views.
+
+    A site has no row at cycles whose window holds none of its catches.
+    """
+    scored = _scored_cycles(Tables(spark, data_dir), start or DEFAULT_HISTORY_START, end)
+    return scored.select(*hist.CYCLE_KEYS, "state", "score", "low_sample", "n_total")
 
 
 def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -69,37 +71,38 @@ def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
 
     Rows exist only where the card has records.
     """
-    start = as_utc(start or DEFAULT_HISTORY_START)
-    end = as_utc(end or DEFAULT_AS_OF)
-    step = SETTINGS.cycle_minutes * 60
-    n_cycles = int((end - start).total_seconds() // step)
+    scored = _scored_cycles(Tables(spark, data_dir), start or DEFAULT_HISTORY_START, end)
+    return sc.best_site(scored, ["cycle_at", "species", "window_key"]).select(
+        "cycle_at", "species", "window_key", "state", "score", "n_total", F.col("waterbody").alias("top_waterbody"))
+
+
+def watch_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Tell users which species on their watchlist became active in the last 24 hours, where and on what bait.
+
+    A card wakes when it is active or strong and was neither one cycle earlier.  A card that
+    wakes several times gives several alerts.
+    """
+    as_of = as_utc(as_of)
     t = Tables(spark, data_dir)
-    widest = max(SETTINGS.windows.values())
-    partials = catch_partials(t.catches, t.species_master, start - _dt.timedelta(hours=widest), end)
-
-    def expand(df):
-        parts = []
-        for key, hours in SETTINGS.windows.items():
-            lo = F.greatest(_cycle_index(F.col("first_seen"), start, step, True), F.lit(0))
-            hi = F.least(_cycle_index(F.col("first_seen") + F.expr(f"INTERVAL {hours} HOURS"), start, step, False),
-                         F.lit(n_cycles))
-            parts.append(df.filter(lo <= hi).withColumn("window_key", F.lit(key))
-                         .withColumn("i", F.explode(F.sequence(lo, hi))))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.withColumn("cycle_at", F.timestamp_micros(
-            F.lit(int(start.timestamp() * 1_000_000)) + F.col("i") * F.lit(step * 1_000_000)))
-
-    merged = feat.regroup_partials(expand(partials.drop("bucket")), CYCLE_KEYS)
-    # The replay reports no bait names, so only bait counts are carried.
-    feats = feat.site_features(merged, CYCLE_KEYS, top_bait=False).withColumn("hours_since_reset",
-                                                              hours_since_reset(F.col("cycle_at")))
-    scored = sc.score_features(feats, Forest.from_nodes(t.forest_nodes))
-    order = F.struct((-F.col("score")).alias("s"), (-F.col("n_total")).alias("n"), F.col("waterbody"))
-    best = scored.groupBy("cycle_at", "species", "window_key").agg(
-        F.min_by(F.struct("state", "score", "n_total", "waterbody"), order).alias("b"))
-    master = t.species_master.select("species")
-    return best.join(master, "species", "left_semi").select(
-        "cycle_at", "species", "window_key", "b.state", "b.score", "b.n_total",
-        F.col("b.waterbody").alias("top_waterbody"))
+    best = sc.best_site(_scored_cycles(t, as_of - _dt.timedelta(hours=24), as_of, top_bait=True),
+                        ["cycle_at", "species", "window_key"])
+    cycle = F.expr(f"INTERVAL {SETTINGS.cycle_minutes} MINUTES")
+    order = Window.partitionBy("species", "window_key").orderBy("cycle_at")  # at most one row per cycle of a day
+    follows = F.lag("cycle_at").over(order) == F.col("cycle_at") - cycle
+    awake = F.col("state").isin("active", "strong")
+    woken = (best.withColumn("previous_state", F.when(follows, F.lag("state").over(order)).otherwise("inactive"))
+             .filter(awake & ~F.col("previous_state").isin("active", "strong"))
+             .filter(F.col("cycle_at") > F.lit(as_of - _dt.timedelta(hours=24))))
+    watched = favorites_apply(t.favorite_changes).select("user_id", "species")
+    users = t.users.select(F.col("id").alias("user_id")).distinct()
+    return (woken.join(watched, "species").join(users, "user_id", "left_semi").select(
+        "user_id", "species", "window_key", "cycle_at", "previous_state", "state", "score",
+        F.col("waterbody").alias("top_waterbody"), "top_bait"))
+
+
+def write_alerts(spark: SparkSession, data_dir: str, store_dir: str, as_of=None) -> str:
+    """Write the alerts of the 24 hours up to ``as_of``; a repeated run replaces its own rows."""
+    as_of = as_utc(as_of)
+    path = os.path.join(store_dir, "watch_alerts", f"as_of={as_of:%Y%m%dT%H%M%S}")
+    watch_alerts(spark, data_dir, as_of).write.mode("overwrite").parquet(path)
+    return path
