@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitecast.config import SETTINGS
+from bitecast.operators.ranking import global_rank
 
 NUMERIC_FEATURES = [
     "n_rare", "n_trophy", "n_normal", "n_total", "consistency", "family_consistency",
@@ -46,13 +47,16 @@ def rename_labels(reports: DataFrame) -> DataFrame:
                               .otherwise(F.col("label")))
 
 
-def training_set(reports: DataFrame) -> DataFrame:
-    """Reports usable for training: retired '3d' window and unknown labels dropped, label as class 0..3."""
+def training_set(reports: DataFrame, *more: str) -> DataFrame:
+    """Reports usable for training: retired '3d' window and unknown labels dropped, label as class 0..3.
+
+    ``more`` names further columns to keep.
+    """
     r = rename_labels(reports.dropDuplicates(["id"]))
     classes = F.create_map(*[x for i, s in enumerate(SETTINGS.states) for x in (F.lit(s), F.lit(i))])
     r = r.filter((F.col("window_key") != "3d") & F.col("label").isin(*SETTINGS.states))
     return r.select("id", classes[F.col("label")].cast("int").alias("y"), "species", "window_key", "top_waterbody",
-                    *NUMERIC_FEATURES[:-1], "hours_since_reset", "score")
+                    *NUMERIC_FEATURES[:-1], "hours_since_reset", "score", *more)
 
 
 class Encoder:
@@ -81,16 +85,19 @@ class Encoder:
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
         for c in self.categorical:
             code = self.codes[c].withColumnRenamed("value", c).withColumnRenamed("code", f"_code_{c}")
-            df = df.join(F.broadcast(code), c, "left")
+            df = df.join(code, c, "left")
         values = [F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c])) for c in self.numeric]
         values += [F.coalesce(F.col(f"_code_{c}"), F.lit(-1.0)) for c in self.categorical]
         return df.withColumn(out, F.array(*values)).drop(*[f"_code_{c}" for c in self.categorical])
 
 
 def assign_folds(train: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
-    """Seeded stratified folds: within each class, rows in hash order take folds 0..k-1 in turn."""
-    w = Window.partitionBy("y").orderBy(F.xxhash64(F.col("id"), F.lit(seed)), F.col("id"))
-    return train.withColumn("fold", ((F.row_number().over(w) - 1) % k).cast("int"))
+    """Seeded stratified folds: rows ordered by class, then hash, take folds 0..k-1 in turn.
+
+    A class is one stretch of that order, so its folds differ by one row at most.
+    """
+    ranked = global_rank(train, [F.col("y"), F.xxhash64(F.col("id"), F.lit(seed)), F.col("id")], "fold")
+    return ranked.withColumn("fold", ((F.col("fold") - 1) % k).cast("int"))
 
 
 def _vector(df: DataFrame, col: str = "features") -> DataFrame:
@@ -203,20 +210,22 @@ def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
     ranks = ranks.select(col, ((F.col("_before") * 2 + F.col("_c") + 1) / 2.0).alias(out))
-    return df.join(F.broadcast(ranks), col, "left")
+    return df.join(ranks, col, "left")
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """Positions 1..n in id order, without funnelling the rows through one task."""
-    from bitecast.operators.ranking import global_rank
-
     return global_rank(df, [F.col("id").asc()], "pos")
 
 
 def permute_feature(copies: DataFrame, numbered_rows: DataFrame) -> DataFrame:
-    """Replace feature ``f`` of each copy with the value of the row at a seeded permuted position."""
-    w = Window.partitionBy("f", "s").orderBy(F.xxhash64(F.col("id"), F.col("f"), F.col("s")), F.col("id"))
-    shuffled = copies.withColumn("perm_pos", F.row_number().over(w))
+    """Replace feature ``f`` of each copy with the value of the row at a seeded permuted position.
+
+    All copies have the same number of rows, so one ranking over all of them numbers each.
+    """
+    rows = numbered_rows.count()
+    order = [F.col("f"), F.col("s"), F.xxhash64(F.col("id"), F.col("f"), F.col("s")), F.col("id")]
+    shuffled = global_rank(copies, order, "perm_pos").withColumn("perm_pos", (F.col("perm_pos") - 1) % max(rows, 1) + 1)
     donors = numbered_rows.select(F.col("pos").alias("perm_pos"), F.col("features").alias("donor"))
     joined = shuffled.join(donors, "perm_pos", "inner")
     swapped = F.transform("features", lambda x, i: F.when(i == F.col("f"), F.col("donor")[F.col("f")]).otherwise(x))
@@ -224,8 +233,6 @@ def permute_feature(copies: DataFrame, numbered_rows: DataFrame) -> DataFrame:
 
 
 def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
-    from bitecast.operators.ranking import global_rank
-
     return global_rank(df, order, name)
 
 

@@ -34,23 +34,24 @@ def distinct_catches(catches: DataFrame) -> DataFrame:
     return catches.distinct()
 
 
-def rolling_window(catches: DataFrame, as_of=None, windows=None) -> DataFrame:
+def rolling_window(catches: DataFrame, as_of=None, windows=None, more: tuple = ()) -> DataFrame:
     """One row per (catch id, window_key) for every window that holds the catch.
 
     A window ``k`` keeps ``first_seen`` in ``[as_of - hours(k), as_of]``.  The
     scan is filtered to the widest window first, so the predicate reaches the
-    Parquet reader; copies of an id are dropped after that filter.
+    Parquet reader; copies of an id are dropped after that filter.  ``more`` names
+    further columns to keep.
     """
     as_of = as_utc(as_of)
     keys = window_keys(windows)
     widest = min(window_start(as_of, k) for k in keys)
     seen = F.col("first_seen")
     recent = catches.filter((seen >= F.lit(widest)) & (seen <= F.lit(as_of)))
-    recent = distinct_catches(recent.select("id", "species", "waterbody", "weight_g", "bait", "first_seen"))
+    recent = distinct_catches(recent.select("id", "species", "waterbody", "weight_g", "bait", "first_seen", *more))
     tags = F.array(*[F.when(seen >= F.lit(window_start(as_of, k)), F.lit(k)) for k in keys])
     return (
         recent.withColumn("window_key", F.explode(F.filter(tags, lambda k: k.isNotNull())))
-        .select("id", "window_key", "species", "waterbody", "weight_g", "bait", "first_seen")
+        .select("id", "window_key", "species", "waterbody", "weight_g", "bait", "first_seen", *more)
     )
 
 

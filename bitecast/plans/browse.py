@@ -17,10 +17,7 @@ from bitecast.sources.tables import Tables
 
 def _records(t: Tables, as_of) -> DataFrame:
     """Tiered records with the catch's player and date, one per (id, window_key)."""
-    as_of = as_utc(as_of)
-    tiered = tier_classify(rolling_window(t.catches, as_of), t.species_master)
-    extra = t.catches.select("id", "player", "caught_date").dropDuplicates(["id"])
-    return tiered.join(extra, "id", "left")
+    return tier_classify(rolling_window(t.catches, as_of, more=("player", "caught_date")), t.species_master)
 
 
 def _selection(kind="none", value=None, trophy_only=False) -> fc.Selection:

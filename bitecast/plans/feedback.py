@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bitecast.config import SETTINGS, as_utc
+from bitecast.models.training import training_set as training_rows
 from bitecast.operators import leaderboard as lb
 from bitecast.operators import reports as rp
 from bitecast.operators.forest import Forest
@@ -223,3 +224,31 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_path: str) -> int:
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option(
         "timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(out_path)
     return spark.read.option("header", True).csv(out_path).count()
+
+
+def reporter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user's reports agree with the administrator's on the same site at about the same time.
+
+    A report is compared with the mean class of the administrator's reports at most one window
+    length away. Time is cut into stretches of that length, so that a busy site's reports
+    only meet those of the neighbouring stretches.
+    """
+    t = Tables(spark, data_dir)
+    admin = t.users.filter(F.col("username") == SETTINGS.admin_username).select(F.col("id").alias("user_id")).distinct()
+    span = F.when(F.col("window_key") == "6h", 6 * 3_600_000_000).otherwise(24 * 3_600_000_000)
+    site = ["species", "top_waterbody", "window_key"]
+    reports = training_rows(t.reports, "user_id", "labeled_at").select(
+        "id", "user_id", "y", *site, F.unix_micros("labeled_at").alias("at"), span.alias("span")).withColumn(
+        "stretch", F.floor(F.col("at") / F.col("span")))
+    near = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("stretch") + step))
+    trusted = reports.join(admin, "user_id", "left_semi").select(
+        *site, near.alias("stretch"), F.col("at").alias("trusted_at"), F.col("y").alias("trusted_y"))
+    own = reports.join(admin, "user_id", "left_anti")
+    gaps = (own.join(trusted, [*site, "stretch"]).filter(F.abs(F.col("at") - F.col("trusted_at")) <= F.col("span"))
+            .groupBy("user_id", "id").agg((F.max("y") - F.avg("trusted_y")).alias("gap")))
+    gap = F.col("gap")
+    compared = gaps.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_compared"),
+                                           F.avg((F.abs(gap) <= 1).cast("double")).alias("within_one"),
+                                           F.avg(F.abs(gap)).alias("mae"), F.avg(gap).alias("bias"))
+    return own.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reports")).join(compared, "user_id", "left").fillna(
+        0, ["n_compared"]).select("user_id", "n_reports", "n_compared", "within_one", "mae", "bias")

@@ -124,10 +124,16 @@ def permutation_importance(spark: SparkSession, data_dir: str, shuffles: int = 2
     return tr.positions(kept, [F.col("mean_loss").desc(), F.col("feature").asc()])
 
 
-def forest_tuning(spark: SparkSession, data_dir: str, seeds=(1, 2)) -> DataFrame:
-    """Grid over forest depth, leaf minimum and trees; out-of-fold accuracy averaged over seeds, best first."""
+def forest_tuning(spark: SparkSession, data_dir: str, seeds=(1, 2), depths=(6, 12), leaf_minimums=(1, 5),
+                  trees=(30,)) -> DataFrame:
+    """Grid over forest depth, leaf minimum and trees; out-of-fold accuracy averaged over seeds, best first.
+
+    Every combination is fitted once per seed and fold.  The defaults are a coarse first
+    pass; give longer lists for a full search.
+    """
     folded = _folded(spark, data_dir)
-    grid = [dict(maxDepth=d, minInstancesPerNode=m, numTrees=n) for d in (6, 12) for m in (1, 5) for n in (30,)]
+    grid = [dict(maxDepth=d, minInstancesPerNode=m, numTrees=n) for d in depths for m in leaf_minimums
+            for n in trees]
     rows = []
     for params in grid:
         accs = []

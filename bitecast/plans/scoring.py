@@ -18,6 +18,7 @@ from bitecast.operators.forest import FOREST_FEATURES, Forest, expected_score, p
     with_probabilities
 from bitecast.operators.windows import rolling_window as rolling_window_op
 from bitecast.operators.windows import tier_classify as tier_classify_op
+from bitecast.operators.windows import window_keys
 from bitecast.sources.tables import Tables
 
 
@@ -168,3 +169,19 @@ def family_lift(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     ).select("window_key", "n_sites", "n_lifted", "share_lifted", "mean_lift", "max_lift",
              "largest.from_pct", "largest.to_pct", F.col("largest.species").alias("largest_species"),
              F.col("largest.waterbody").alias("largest_waterbody"))
+
+
+def bait_vocabulary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How many raw baits, single baits and bait families occur per window, and how much the families save."""
+    keys = spark.createDataFrame([(k,) for k in window_keys()], "window_key string")
+    raw = rolling_window_op(Tables(spark, data_dir).catches, as_of).filter(feat.has_bait(F.col("bait"))).select(
+        "window_key", "bait").distinct()
+    single = F.explode(F.transform(F.split("bait", ";"), lambda part: F.regexp_replace(part, r"(?U)^\s+|\s+$", "")))
+    parts = raw.select("window_key", single.alias("part")).filter("part <> ''").distinct().withColumn(
+        "family", bait_family_expr("part"))
+    counts = parts.groupBy("window_key").agg(F.count(F.lit(1)).alias("n_components"),
+                                             F.count_distinct("family").alias("n_families"))
+    out = keys.join(raw.groupBy("window_key").agg(F.count(F.lit(1)).alias("n_baits")), "window_key", "left").join(
+        counts, "window_key", "left").fillna(0)
+    return out.select("window_key", "n_baits", "n_components", "n_families",
+                      (1 - F.try_divide("n_families", "n_components")).alias("reduction"))

@@ -30,6 +30,7 @@ SNAPSHOT_FIELDS = (
 
 SCHEMAS = {
     "board_pages": _schema(("url", _S), ("html", _S), ("fetched_at", _TS)),
+    "board_cycles": _schema(("url", _S), ("html", _S), ("fetched_at", _TS)),
     "catches": _schema(("id", _L), ("species", _S), ("weight_g", _L), ("waterbody", _S), ("bait", _S),
                        ("player", _S), ("caught_date", _DT), ("source", _S), ("first_seen", _TS)),
     "appearances": _schema(("catch_id", _L), ("category", _S), ("region", _S), ("rank", _I),
