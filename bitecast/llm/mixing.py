@@ -1,8 +1,9 @@
 """Sampling documents so that sources, languages and topics reach target shares of words.
 
 Iterative proportional fitting scales the word counts of all combinations until each
-dimension has its target shares. Every document is then kept with the probability of its
-combination. The combinations stay in a table, however many there are.
+dimension has its target shares. Every document is then kept with the probability that
+gives its combination its share of the wanted number of words. The combinations stay in a
+table, however many there are.
 """
 
 from __future__ import annotations
@@ -49,22 +50,26 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 8) -> D
     return fitted.drop(*(f"_{name}" for name in targets))
 
 
-def mixed(docs: DataFrame, power: float = 0.85, seed: int = 0, topic: Column | None = None) -> DataFrame:
+def mixed(docs: DataFrame, power: float = 0.85, seed: int = 0, topic: Column | None = None,
+          size: float | None = None) -> DataFrame:
     """Sample documents towards smoothed shares of source, language and topic.
 
     Returns the kept rows with all their columns, and ``mix_topic`` and ``mix_probability``.
-    The combination that needs it most is kept whole, the others in proportion, so the
-    expected shares of words are the fitted ones. Null categories count as a category of
-    their own, and texts without words are dropped. The choice follows from the id, the
+    ``size`` is the number of words to aim for, by default half of those in ``docs``. Each
+    combination is expected to give its fitted share of them; one with fewer words is kept
+    whole and falls short, which changes nothing for the others. Null categories count as a
+    category of their own, and texts without words are dropped. The choice follows from the id, the
     text and ``seed``; rows equal in both are kept or dropped together.
     """
     own = docs.withColumn("mix_topic", text_form() if topic is None else topic)
     names = {"source": "source", "lang": "lang", "topic": "mix_topic"}
     cells = written(own.groupBy(*(F.col(c).alias(n) for n, c in names.items())).agg(F.sum(word_count()).alias("words")), "cells")
     fitted = written(raked(cells, {name: smoothed(cells, name, power) for name in names}).where("words > 0")
-                     .select(*names, (F.col("weight") / F.col("words")).alias("rate")), "rates")
-    most = fitted.agg(F.max("rate")).first()[0] or 1.0
-    rates = fitted.select(*(F.col(n).alias(f"_{n}") for n in names), (F.col("rate") / F.lit(most)).alias("mix_probability"))
+                     .select(*names, "words", (F.col("weight") / F.col("words")).alias("rate")), "rates")
+    if size is None:
+        size = (fitted.agg(F.sum("words")).first()[0] or 0) / 2
+    rates = fitted.select(*(F.col(n).alias(f"_{n}") for n in names),
+                          F.least(F.lit(1.0), F.col("rate") * F.lit(float(size))).alias("mix_probability"))
     same = [F.col(c).eqNullSafe(F.col(f"_{n}")) for n, c in names.items()]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (own.where(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")).join(rates, same).drop(*(f"_{n}" for n in names))

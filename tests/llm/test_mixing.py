@@ -25,3 +25,20 @@ def test_sampling_evens_out_shares(spark):
     assert not {-1, -2} & {r.doc_id for r in kept.collect()}
     assert sorted(kept.collect()) == sorted(mixed(docs.repartition(7), power=0.5).collect())
     assert mixed(docs.limit(0)).collect() == []
+
+
+def test_a_stray_row_barely_changes_the_mix(spark):
+    rows = [(i, f"text number {i}", "abc"[min(i % 6, 2)], "en" if i % 5 else "de") for i in range(6000)]
+    stray = (-1, "word " * 20, "mistyped", "xx")
+    before, after = (mixed(spark.createDataFrame(r, "doc_id long, text string, source string, lang string")).collect()
+                     for r in (rows, [*rows, stray]))
+    assert len(before) == pytest.approx(3000, rel=0.05)
+    assert len(after) == pytest.approx(len(before), rel=0.03)
+    assert -1 in {r.doc_id for r in after}
+
+
+def test_size_in_words(spark):
+    rows = [(i, f"text number {i}", "ab"[i % 3 == 0], "en") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    assert 3 * mixed(docs, size=4500).count() == pytest.approx(4500, rel=0.08)
+    assert mixed(docs, size=10**9).count() == 6000
