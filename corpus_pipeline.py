@@ -8,6 +8,7 @@ alone and a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bitecast.llm import decontaminate, jaccard_join, mixing, personal_data, quality_rules
 from bitecast.llm.tables import read, written
@@ -22,10 +23,15 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id.
 
-    Near copies share at least 0.8 of their five-word shingles.
+    Near copies share at least 0.8 of their five-word shingles. Ids may repeat or be null:
+    rows are told apart all the same, and a null id comes last.
     """
-    groups = jaccard_join.similar_groups(docs, size=5, percent=80)
-    return docs.join(written(groups.where("doc_id <> component_id").select("doc_id"), "copies"), "doc_id", "left_anti")
+    keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")  # written, as a repeated task may number anew
+    groups = written(jaccard_join.similar_groups(keyed, id_col="_key", size=5, percent=80).select("_key", "component_id"), "groups")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key"))["_key"]
+    kept = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("_key"))
+    copies = written(groups.select("_key").join(kept, "_key", "left_anti"), "copies")
+    return keyed.join(copies, "_key", "left_anti").drop("_key")
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

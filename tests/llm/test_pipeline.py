@@ -5,6 +5,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspa
 
 import corpus_pipeline
 
+from helpers import documents
+
 
 def test_every_stage_takes_effect(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
@@ -22,3 +24,12 @@ def test_odd_and_empty_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_near_copies_with_repeated_and_null_ids(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "green", "blue"))
+    docs = documents(spark, [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three)])
+    kept = corpus_pipeline.near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, one), (2, two), (None, three)}
+    assert kept.count() == 3
