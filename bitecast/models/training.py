@@ -82,11 +82,12 @@ class Encoder:
             codes[c] = values.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
         return cls(medians, codes, numeric, categorical)
 
-    def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
+    def transform(self, df: DataFrame, out: str = "features", fill: bool = True) -> DataFrame:
+        """Add the feature array; ``fill`` puts medians in place of missing numbers."""
         for c in self.categorical:
             code = self.codes[c].withColumnRenamed("value", c).withColumnRenamed("code", f"_code_{c}")
             df = df.join(code, c, "left")
-        values = [F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c])) for c in self.numeric]
+        values = [F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c] if fill else None)) for c in self.numeric]
         values += [F.coalesce(F.col(f"_code_{c}"), F.lit(-1.0)) for c in self.categorical]
         return df.withColumn(out, F.array(*values)).drop(*[f"_code_{c}" for c in self.categorical])
 
@@ -157,24 +158,6 @@ def logistic_fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
     return scored.select("id", "y", "fold", F.col("prediction").cast("int").alias("pred"))
 
 
-def boosted_fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-    """One-vs-rest boosted trees (rate 0.05, 300 rounds, depth 4, leaf minimum 10) on 15 features.
-
-    MLlib's boosted trees are binary and have no L2 leaf penalty, so the four
-    classes are fitted one against the rest and the L2 setting is not applied.
-    """
-    from pyspark.ml.classification import GBTClassifier, OneVsRest
-
-    numeric = BASELINE_NUMERIC
-    enc = Encoder.fit(train, numeric, CATEGORICAL_FEATURES)
-    tr_rows = _vector(enc.transform(train)).persist()
-    gbt = GBTClassifier(featuresCol="fv", labelCol="y", stepSize=0.05, maxIter=300, maxDepth=4,
-                        minInstancesPerNode=10, seed=SEED)
-    model = OneVsRest(classifier=gbt, featuresCol="fv", labelCol="y", parallelism=4).fit(tr_rows)
-    scored = model.transform(_vector(enc.transform(test)))
-    return scored.select("id", "y", "fold", F.col("prediction").cast("int").alias("pred"))
-
-
 def majority_class(train: DataFrame) -> int:
     """Most frequent class of the training rows (ties: the smaller class)."""
     top = train.groupBy("y").count().orderBy(F.col("count").desc(), F.col("y").asc()).first()

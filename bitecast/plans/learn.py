@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bitecast.models import boosting
 from bitecast.models import training as tr
 from bitecast.sources.tables import SCHEMAS, Tables
 
@@ -74,10 +75,12 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", "within_one", "mae")
 
 
-def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_baseline(spark: SparkSession, data_dir: str, settings: boosting.Settings = boosting.Settings()) -> DataFrame:
     """Cross-validated boosted trees on fifteen features, a stronger baseline than the forest."""
-    return tr.metrics(tr.out_of_fold(_folded(spark, data_dir), tr.boosted_fit_predict)).select(
-        "accuracy", "within_one", "mae")
+    folded = _folded(spark, data_dir)
+    encoder = tr.Encoder.fit(folded, tr.BASELINE_NUMERIC, tr.CATEGORICAL_FEATURES)
+    predicted = boosting.out_of_fold(encoder.transform(folded, fill=False), tr.N_FOLDS, settings)
+    return tr.metrics(predicted).select("accuracy", "within_one", "mae")
 
 
 def score_label_spearman(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def written(df, name: str):
+    """Write ``df`` as Parquet to a new path under the checkpoint folder and read it back.
+
+    Later steps, and tasks repeated after an executor is lost, read the files instead of
+    computing the rows again.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module) -> None:
     """Send a helper module's code with the tasks that use it.
 
