@@ -34,8 +34,11 @@ SEED = 42
 
 
 def forest_params(**overrides) -> dict:
-    """The production forest: 200 trees, depth 12, leaf minimum 5, 30% of 16 features, entropy."""
-    params = dict(numTrees=200, maxDepth=12, minInstancesPerNode=5, featureSubsetStrategy="4",
+    """The production forest: 200 trees, depth 12, leaf minimum 5, 30% of 16 features, entropy.
+
+    ``maxBins`` lets a split fall between any two of the species' codes.
+    """
+    params = dict(numTrees=200, maxDepth=12, maxBins=256, minInstancesPerNode=5, featureSubsetStrategy="4",
                   impurity="entropy", seed=SEED)
     params.update(overrides)
     return params
@@ -219,12 +222,12 @@ def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     return global_rank(df, order, name)
 
 
-def _write_json(spark, obj: dict, path: str) -> None:
+def write_json(spark, obj: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string").coalesce(1).write.mode(
         "overwrite").text(path)
 
 
-def _read_json(spark, path: str) -> dict:
+def read_json(spark, path: str) -> dict:
     return json.loads(spark.read.text(path).first()["value"])
 
 
@@ -234,7 +237,7 @@ def save_model(model, enc: Encoder, path: str, meta: dict) -> None:
     model.write().overwrite().save(os.path.join(path, "forest"))
     for c, codes in enc.codes.items():
         codes.write.mode("overwrite").parquet(os.path.join(path, "codes", c))
-    _write_json(spark, {**meta, "numeric": enc.numeric, "categorical": enc.categorical, "medians": enc.medians},
+    write_json(spark, {**meta, "numeric": enc.numeric, "categorical": enc.categorical, "medians": enc.medians},
                 os.path.join(path, "metadata"))
 
 
@@ -242,18 +245,12 @@ def load_model(spark, path: str):
     """The saved forest and its encoder."""
     from pyspark.ml.classification import RandomForestClassificationModel
 
-    meta = _read_json(spark, os.path.join(path, "metadata"))
+    meta = read_json(spark, os.path.join(path, "metadata"))
     codes = {c: spark.read.parquet(os.path.join(path, "codes", c)) for c in meta["categorical"]}
     enc = Encoder(meta["medians"], codes, meta["numeric"], meta["categorical"])
     return RandomForestClassificationModel.load(os.path.join(path, "forest")), enc
 
 
-def save_node_table(nodes: DataFrame, path: str, meta: dict) -> None:
-    """An imported forest as a Parquet node table plus a metadata record."""
-    nodes.write.mode("overwrite").parquet(os.path.join(path, "nodes"))
-    _write_json(nodes.sparkSession, meta, os.path.join(path, "metadata"))
-
-
 def _session_of(enc: Encoder):
     for codes in enc.codes.values():
         return codes.sparkSession

@@ -8,9 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitecast.models import boosting
+from bitecast.config import as_utc
+from bitecast.models import boosting, registry
 from bitecast.models import training as tr
-from bitecast.sources.tables import SCHEMAS, Tables
+from bitecast.operators import scoring as sc
+from bitecast.operators.forest import Forest, expected_score, predicted_class, state_name
+from bitecast.session import checkpoint_dir, written
+from bitecast.sources.tables import Tables
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +156,6 @@ def forest_tuning(spark: SparkSession, data_dir: str, seeds=(1, 2), depths=(6, 1
 
 def model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole training job: cross-validated metrics, majority baseline, final forest, export and reload check."""
-    from bitecast.session import checkpoint_dir
-
     folded = _folded(spark, data_dir)
     pred = tr.out_of_fold(folded, tr.forest_fit_predict()).persist()
     m = tr.metrics(pred).first()
@@ -176,13 +178,64 @@ def model_training(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def model_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the imported forest (node table plus metadata) and read it back from storage."""
-    from bitecast.session import checkpoint_dir
-
-    nodes = Tables(spark, data_dir).forest_nodes.dropDuplicates(["tree", "node"])
-    target = out_dir or os.path.join(checkpoint_dir(spark), "model_export")
-    path = os.path.join(target, f"forest-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}")
-    meta = {"features": tr.NUMERIC_FEATURES, "n_classes": 4, "classes": list(tr.SETTINGS.states),
-            "exported_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
-    tr.save_node_table(nodes, path, meta)
-    return spark.read.schema(SCHEMAS["forest_nodes"]).parquet(os.path.join(path, "nodes"))
+    """Save the imported forest with its metadata and return its node table as read back from storage."""
+    path = os.path.join(out_dir or _new_folder(spark, "model_export"), "forest")
+    registry.save(registry.imported(Tables(spark, data_dir).forest_nodes), path)
+    return registry.load(spark, path).nodes
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return os.path.join(checkpoint_dir(spark), name, f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+
+
+def _fitted(spark: SparkSession, rows: DataFrame, folder: str) -> registry.ServedModel:
+    """A production forest fitted on training rows, in the form in which it is served."""
+    encoder = tr.Encoder.fit(rows)
+    encoded = written(encoder.transform(rows), "encoded")
+    return registry.trained(spark, tr.fit_forest(encoded), encoder, folder, {"n_rows": encoded.count()})
+
+
+def model_rollout(spark: SparkSession, data_dir: str, split_at="2026-06-06T00:00:00", store_dir: str | None = None) -> DataFrame:
+    """Fit a forest on the reports before ``split_at``, compare it with the served one on the rest, and serve the better.
+
+    ``store_dir`` holds the registry of models; the imported forest is the served one until another
+    has been published there. The candidate is stored, read back and tested as stored, and served only
+    if it names the class of more test rows.
+    """
+    t = Tables(spark, data_dir)
+    rows = written(tr.training_set(t.reports, "labeled_at"), "labelled")
+    split_at = F.lit(as_utc(split_at))
+    old, new = rows.where(F.col("labeled_at") < split_at), rows.where(F.col("labeled_at") >= split_at)
+    store = registry.Registry(spark, store_dir or _new_folder(spark, "models"))
+    if store.served_version() is None:
+        store.serve(store.add(registry.imported(t.forest_nodes)))
+    found = [("served", registry.predictions(store.served(), new))]
+    version = None
+    if not old.isEmpty():
+        version = store.add(_fitted(spark, old, store.folder))
+        found.append(("candidate", registry.predictions(registry.load(spark, store.path(version)), new)))
+    measures = [(name, *tr.metrics(pred).first()) for name, pred in found]
+    if version is None:  # nothing to learn from
+        measures.append(("candidate", measures[0][1], None, None, None))
+    (_, _, before, *_), (_, _, after, *_) = measures
+    better = after is not None and before is not None and after > before
+    if better:
+        store.serve(version)
+    return spark.createDataFrame([(*row, (row[0] == "candidate") == better) for row in measures],
+                                 "model string, n long, accuracy double, within_one double, mae double, published boolean")
+
+
+def retrained_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every current site's score by a forest trained on all reports so far, beside that of the served forest."""
+    t, as_of = Tables(spark, data_dir), as_utc(as_of)
+    rows = tr.training_set(t.reports, "labeled_at").where(F.col("labeled_at") <= F.lit(as_of))
+    folder = _new_folder(spark, "retrained")
+    path = os.path.join(folder, "model")
+    registry.save(_fitted(spark, rows, folder), path)
+    sites = sc.site_scores(t.catches, t.species_master, Forest.from_nodes(t.forest_nodes), as_of)
+    sites = sites.withColumnsRenamed({"state": "served_state", "score": "served_score"}).drop("p")
+    scored = registry.load(spark, path).score(sites.withColumn("top_waterbody", F.col("waterbody")))
+    return scored.select(
+        "species", "window_key", "waterbody", "n_total", "low_sample", F.when(~F.col("low_sample"), F.col("p")).alias("p"),
+        F.when(F.col("low_sample"), "inactive").otherwise(state_name(predicted_class(F.col("p")))).alias("state"),
+        F.when(F.col("low_sample"), 0.0).otherwise(expected_score(F.col("p"))).alias("score"), "served_state", "served_score")

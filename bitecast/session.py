@@ -100,3 +100,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing folder."""
     fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file with all of its content at once; fails if it exists.
+
+    The text is written beside it first and then renamed, so no reader sees a part of it.
+    """
+    fs, target = _file_system(spark, path)
+    beside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(beside, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(beside, target):
+        fs.delete(beside, False)
+        raise FileExistsError(path)
+
+
+def newest_text(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """Name and content of the file with the greatest name in a folder of small files, or None."""
+    fs, target = _file_system(spark, folder)
+    if not fs.exists(target):
+        return None
+    names = sorted(str(f.getPath().getName()) for f in fs.listStatus(target))
+    names = [name for name in names if not name.startswith(".")]
+    return (names[-1], spark.read.text(f"{folder}/{names[-1]}", wholetext=True).first()[0]) if names else None
