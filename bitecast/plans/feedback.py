@@ -13,7 +13,7 @@ from bitecast.models.training import training_set as training_rows
 from bitecast.operators import leaderboard as lb
 from bitecast.operators import reports as rp
 from bitecast.operators.forest import Forest
-from bitecast.session import path_exists
+from bitecast.session import path_exists, written
 from bitecast.sources.tables import REPORT_COLUMNS, SNAPSHOT_COLUMNS, Tables
 
 SNAPSHOT_OUT = ["id", *SNAPSHOT_COLUMNS]
@@ -29,35 +29,28 @@ def _event_bounds(events: DataFrame):
     return lo, as_utc(row["hi"])
 
 
-def _snapshots(t: Tables, events: DataFrame) -> DataFrame:
-    keys = events.select(*rp.EVENT_KEY).distinct()
+def _checked(t: Tables) -> DataFrame:
+    """Events (once per id) with validation columns. Sites are only counted for this, not scored."""
+    events = rp.distinct_events(t.report_events)
     lo, hi = _event_bounds(events)
-    return rp.snapshot_features(keys, t.catches, t.species_master, Forest.from_nodes(t.forest_nodes), lo, hi)
+    counts = rp.record_counts(events.select(*rp.EVENT_KEY).distinct(), t.catches, t.species_master, lo, hi)
+    return rp.validate(rp.with_snapshots(events, counts, ["n_total"]), t.users)
 
 
 SNAPSHOT_VALUES = [c for c in SNAPSHOT_COLUMNS if c != "top_waterbody"]
 
 
-def _validated(t: Tables, keep_snapshot: bool = False) -> DataFrame:
-    """Events (once per id) with validation columns, and optionally their snapshot values.
-
-    The snapshot is computed once and serves both the no-records check and
-    the values carried by accepted events.
-    """
-    events = rp.distinct_events(t.report_events)
-    snaps = _snapshots(t, events)
-    joined = rp.with_snapshots(events, snaps, SNAPSHOT_VALUES)
-    return rp.validate(joined, t.users, SNAPSHOT_VALUES if keep_snapshot else None)
-
-
 def report_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each report event with its reason, tagging admin or user source."""
-    return _validated(Tables(spark, data_dir))
+    return _checked(Tables(spark, data_dir))
 
 
 def _accepted_with_snapshot(t: Tables) -> DataFrame:
-    acc = _validated(t, keep_snapshot=True).filter(F.col("accepted"))
-    return acc.withColumn("top_waterbody", F.col("waterbody"))
+    accepted = written(_checked(t).filter(F.col("accepted")), "accepted")
+    lo, hi = _event_bounds(accepted)
+    snaps = rp.snapshot_features(accepted.select(*rp.EVENT_KEY).distinct(), t.catches, t.species_master,
+                                 Forest.from_nodes(t.forest_nodes), lo, hi)
+    return rp.with_snapshots(accepted, snaps, SNAPSHOT_VALUES).withColumn("top_waterbody", F.col("waterbody"))
 
 
 def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +60,7 @@ def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events collapsed into 15-minute chains per (user, species, waterbody, window)."""
-    return rp.debounce(_validated(Tables(spark, data_dir)).filter(F.col("accepted")))
+    return rp.debounce(_checked(Tables(spark, data_dir)).filter(F.col("accepted")))
 
 
 def report_intake(spark: SparkSession, data_dir: str, processed_ids: DataFrame | None = None,
@@ -127,7 +120,7 @@ def run_report_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     stored = spark.read.parquet(os.path.join(out_dir, "reports", latest)) if latest is not None else None
     reports_path = os.path.join(out_dir, "reports", version)
     report_intake(spark, data_dir, processed, stored).write.parquet(reports_path)
-    rejects = _validated(t).filter(~F.col("accepted")).join(ids, "id", "left_semi")
+    rejects = _checked(t).filter(~F.col("accepted")).join(ids, "id", "left_semi")
     rejects.write.parquet(os.path.join(out_dir, "quarantine", version))
     ids.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(ledger_path)
     return {"reports_path": reports_path, "n_reports": spark.read.parquet(reports_path).count()}
