@@ -11,6 +11,7 @@ Windows with too few shingles of any item cannot reach the similarity and are pa
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitecast.llm.tables import read
+from bitecast.llm.tables import read, shared
 from bitecast.llm.words import blocks
 
 RADIUS = 19  # of 64 bits; similarity 0.8 gives about 10
@@ -43,6 +44,7 @@ class Index:
 
     def __init__(self, items: list[tuple[int | None, str | None]], size: int, percent: int):
         self.size, self.percent = size, percent
+        self.short: dict[int, tuple[np.ndarray, list]] = {}
         self.ids: list = []
         self.sets: list[np.ndarray] = []
         for row, words in blocks(pa.array([text for _, text in items], pa.string()), lower=True):
@@ -51,6 +53,12 @@ class Index:
                 if begin[i + 1] > begin[i]:
                     self.ids.append(items[row + i][0])
                     self.sets.append(np.sort(shingles[begin[i]:begin[i + 1]]))
+            for length in range(1, size):
+                whole, begin = words.windows(length)
+                own = np.flatnonzero(np.diff(words.first) == length)
+                hashes, ids = self.short.get(length, (np.zeros(0, np.uint64), []))
+                if len(own):
+                    self.short[length] = np.concatenate((hashes, whole[begin[own]])), ids + [items[row + i][0] for i in own]
         self.lengths = np.array([len(s) for s in self.sets], np.int64)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.sets]))
         self.prints = np.concatenate([np.zeros(0, np.uint64), *(_print(_bits(s).sum(0)[None]) for s in self.sets)])
@@ -77,8 +85,20 @@ class Index:
         near = np.flatnonzero(distance <= RADIUS)
         return sorted(zip(distance[near].tolist(), window[near].tolist(), item[near].tolist()))
 
-    def matches(self, shingles: np.ndarray) -> Iterator[tuple[int | None, int, int, float]]:
-        """``(item id, first word, words, similarity)`` of each item found in one text."""
+    def matches(self, windows: dict[int, np.ndarray]) -> Iterator[tuple[int | None, int, int, float]]:
+        """``(item id, first word, words, similarity)`` of each item found in one text.
+
+        ``windows`` has the text's word sequences by length. Items of fewer words than a shingle
+        must stand in the text in full.
+        """
+        for length, (hashes, ids) in self.short.items():
+            found, first = np.unique(windows[length], return_index=True)
+            for i in np.flatnonzero(np.isin(hashes, found)):
+                yield ids[i], int(first[np.searchsorted(found, hashes[i])]), length, 1.0
+        if self.ids and len(windows[self.size]):
+            yield from self._similar(windows[self.size])
+
+    def _similar(self, shingles: np.ndarray) -> Iterator[tuple[int | None, int, int, float]]:
         hit = self.known[np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)] == shingles
         hits = np.concatenate(([0], np.cumsum(hit)))
         if 100 * hits[-1] < self.percent * self.lengths.min():
@@ -113,36 +133,36 @@ def _indexes(docs: DataFrame, items: DataFrame, size: int, percent: int):
     for row in rows:
         part.append(tuple(row))
         if len(part) == ITEMS_PER_PASS:
-            yield docs.sparkSession.sparkContext.broadcast(Index(part, size, percent))
+            yield shared(docs.sparkSession, Index(part, size, percent))
             part = []
     if part:
-        yield docs.sparkSession.sparkContext.broadcast(Index(part, size, percent))
+        yield shared(docs.sparkSession, Index(part, size, percent))
 
 
-def _texts(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
+def _texts(column: pa.Array, index: Index) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
+    """Every text with words, and its word sequences of the lengths that the index compares."""
     for row, words in blocks(column, lower=True):
-        shingles, begin = words.windows(size)
-        for i in np.flatnonzero(np.diff(begin)):
-            yield row + int(i), shingles[begin[i]:begin[i + 1]]
+        found = {length: words.windows(length) for length in (*index.short, index.size)}
+        for i in np.flatnonzero(np.diff(words.first)):
+            yield row + int(i), {length: hashes[begin[i]:begin[i + 1]] for length, (hashes, begin) in found.items()}
 
 
 def find_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
     Returns ``doc_id, item_id, first_word, n_words, similarity``: the window closest to the
-    item, as word positions. ``items`` has ``item_id`` and ``text``. Texts and items that
-    are null or shorter than ``size`` words match nothing. Repeated documents or items are
+    item, as word positions. ``items`` has ``item_id`` and ``text``. Items of fewer than ``size``
+    words are found where they stand in full. Texts and items that are null or empty match nothing. Repeated documents or items are
     compared one by one.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
     def search(index):
         def run(batches):
+            own = pickle.loads(index.value)
             for batch in batches:
-                if not index.value.ids:
-                    continue
-                rows = [(batch.column(0)[row].as_py(), *match) for row, shingles in _texts(batch.column(1), size)
-                        for match in index.value.matches(shingles)]
+                rows = [(batch.column(0)[row].as_py(), *match) for row, windows in _texts(batch.column(1), own)
+                        for match in own.matches(windows)]
                 if rows:
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
@@ -162,11 +182,11 @@ def without_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: int
 
     def clean(index):
         def run(batches):
+            own = pickle.loads(index.value)
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                if index.value.ids:
-                    for row, shingles in _texts(batch.column(column), size):
-                        keep[row] = next(index.value.matches(shingles), None) is None
+                for row, windows in _texts(batch.column(column), own):
+                    keep[row] = next(own.matches(windows), None) is None
                 yield batch.filter(pa.array(keep))
         return run
 

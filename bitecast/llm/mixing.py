@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitecast.llm.tables import read, written
+from bitecast.llm.tables import free_name, read, written
 
 
 def word_count(text: str = "text") -> Column:
@@ -51,28 +51,32 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 8) -> D
 
 
 def mixed(docs: DataFrame, power: float = 0.85, seed: int = 0, topic: Column | None = None,
-          size: float | None = None) -> DataFrame:
-    """Sample documents towards smoothed shares of source, language and topic.
+          size: float | None = None, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Sample documents towards target shares of source, language and topic.
 
-    Returns the kept rows with all their columns, and ``mix_topic`` and ``mix_probability``.
+    ``targets`` may have a table for each of ``source``, ``lang`` and ``topic``, with a column of that name
+    and one of ``target`` shares; a category that it leaves out is dropped. Other dimensions aim
+    for smoothed shares. Returns the kept rows with all their columns, and ``mix_topic`` and
+    ``mix_probability``, in place of columns of these names.
     ``size`` is the number of words to aim for, by default half of those in ``docs``. Each
     combination is expected to give its fitted share of them; one with fewer words is kept
     whole and falls short, which changes nothing for the others. Null categories count as a
     category of their own, and texts without words are dropped. The choice follows from the id, the
     text and ``seed``; rows equal in both are kept or dropped together.
     """
-    own = docs.withColumn("mix_topic", text_form() if topic is None else topic)
+    own = docs.withColumn("mix_topic", text_form() if topic is None else topic).drop("mix_probability")
     names = {"source": "source", "lang": "lang", "topic": "mix_topic"}
     cells = written(own.groupBy(*(F.col(c).alias(n) for n, c in names.items())).agg(F.sum(word_count()).alias("words")), "cells")
-    fitted = written(raked(cells, {name: smoothed(cells, name, power) for name in names}).where("words > 0")
+    fitted = written(raked(cells, {name: smoothed(cells, name, power) for name in names} | (targets or {})).where("words > 0")
                      .select(*names, "words", (F.col("weight") / F.col("words")).alias("rate")), "rates")
     if size is None:
         size = (fitted.agg(F.sum("words")).first()[0] or 0) / 2
-    rates = fitted.select(*(F.col(n).alias(f"_{n}") for n in names),
+    other = {n: free_name(own, f"_{n}") for n in names}
+    rates = fitted.select(*(F.col(n).alias(other[n]) for n in names),
                           F.least(F.lit(1.0), F.col("rate") * F.lit(float(size))).alias("mix_probability"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{n}")) for n, c in names.items()]
+    same = [F.col(c).eqNullSafe(F.col(other[n])) for n, c in names.items()]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (own.where(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")).join(rates, same).drop(*(f"_{n}" for n in names))
+    return (own.where(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")).join(rates, same).drop(*other.values())
             .where(draw < F.col("mix_probability")))
 
 

@@ -15,9 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bitecast.llm.tables import read, written
+from bitecast.llm.tables import free_name, read, written
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: Columns that judging adds, or uses on the way.
+ADDED = (*COUNTS, "n_capitals", "n_lines", "base_failed", "kept", "_words", "_windows", "_again")
 #: Scale-free statistics that rules may test, as SQL over the counts.
 RATIOS = {
     "words": "double(n_words)",
@@ -43,12 +45,13 @@ class Rule:
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the counts that rules build on. A null text has no words.
+    """Add the counts that rules build on. A null text has no words. Columns named in ``ADDED`` are left out.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur twice or more
     in the text: windows are sorted by hash and position, and each of the repeated ones
     adds the words up to the next, three at most.
     """
+    docs = docs.drop(*ADDED)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     blank = "[ \\t\\n\\x0B\\f\\r]+"
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike("[^ \\t\\n\\x0B\\f\\r]"))
@@ -177,7 +180,7 @@ def rules_for(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS)
 
 
 def judged(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """Add the statistics, ``base_failed`` and ``kept`` to documents.
+    """Add the statistics, ``base_failed`` and ``kept`` to documents, in place of columns named in ``ADDED``.
 
     A document without words fails the base rules. Rows are judged one by one, so repeated
     ids or rows do not matter.
@@ -186,6 +189,13 @@ def judged(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFr
     return df.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected(rules)))
 
 
+def accepted(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The documents that the rules keep, with all their own columns."""
+    aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in ADDED}
+    return judged(docs.withColumnsRenamed(aside), rules).where("kept").select(
+        *(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def document_quality(spark, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     docs = read(spark, data_dir, "documents")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from bitecast.session import checkpoint_dir
@@ -34,3 +35,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shared(spark: SparkSession, value) -> Broadcast:
+    """Broadcast a value together with the code of its class; ``pickle.loads`` of it gives the value back.
+
+    Executors need no installed copy of the package.
+    """
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name

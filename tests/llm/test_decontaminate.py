@@ -28,7 +28,7 @@ def made_up(spark):
     docs += [(100 + i, " ".join(rng.choices(VOCABULARY, k=300))) for i in range(20)]
     docs += [(200, None), (201, ""), (202, "w1 w2"), (203, " ".join(items[0][1]) + " x " + " ".join(items[1][1]))]
     expected |= {(203, 0), (203, 1)}
-    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [(900, None), (901, "too short")],
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [(900, None), (901, "\n")],
                                   "item_id long, text string")
     return documents(spark, docs), table, expected
 
@@ -60,3 +60,26 @@ def test_multi_index_equals_comparing_all():
     brute = {(w, i) for w in range(600) for i in range(50)
              if int(prints[w] ^ index.prints[i]).bit_count() <= decontaminate.RADIUS}
     assert {(w, i) for _, w, i in index.near(prints, 16)} == brute
+
+
+def test_items_shorter_than_a_shingle(spark):
+    items = spark.createDataFrame([(1, "one two three four"), (2, "nine ten"), (3, "six")], "item_id long, text string")
+    docs = documents(spark, ["zero One two three FOUR five", "one two three", "ten nine", "nine ten", "", None])
+    assert {tuple(r) for r in find_items(docs, items).collect()} == {(0, 1, 1, 4, 1.0), (3, 2, 0, 2, 1.0)}
+    assert {r.doc_id for r in without_items(docs, items).collect()} == {1, 2, 4, 5}
+
+
+def test_fingerprints_miss_few_similar_windows():
+    """Edited copies that are just similar enough must lie within the radius."""
+    rng = random.Random(7)
+    found = total = 0
+    for turn in range(200):
+        item = rng.choices(VOCABULARY, k=rng.randint(50, 56))
+        edited = list(item)
+        edited[rng.randint(10, 40)] = "changed"  # five shingles on either side
+        index = decontaminate.Index([(turn, " ".join(item))], 5, 80)
+        copy = decontaminate.Index([(0, " ".join(edited))], 5, 80)
+        if 100 * decontaminate.weighted_jaccard(copy.sets[0], index.sets[0]) >= 80:
+            total += 1
+            found += bool(index.near(copy.prints, int(index.lengths[0])))
+    assert total >= 150 and found >= 0.9 * total

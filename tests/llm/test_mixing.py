@@ -42,3 +42,15 @@ def test_size_in_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     assert 3 * mixed(docs, size=4500).count() == pytest.approx(4500, rel=0.08)
     assert mixed(docs, size=10**9).count() == 6000
+
+
+def test_given_shares_and_clashing_names(spark):
+    rows = [(i, f"text number {i}", "ab"[i % 4 == 0], "en" if i % 3 else "de", "own", 1.0) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _source string, mix_probability double")
+    shares = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, target double")
+    kept = mixed(docs, size=6000, targets={"source": shares}).collect()
+    assert {r._source for r in kept} == {"own"} and {r.mix_probability for r in kept} != {1.0}
+    assert 3 * len(kept) == pytest.approx(6000, rel=0.08)
+    assert sum(r.source == "a" for r in kept) / len(kept) == pytest.approx(0.5, abs=0.04)
+    only = spark.createDataFrame([("a", 1.0)], "source string, target double")
+    assert {r.source for r in mixed(docs, targets={"source": only}).collect()} == {"a"}

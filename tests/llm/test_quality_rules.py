@@ -46,3 +46,11 @@ def test_odd_labels(spark):
     empty = with_statistics(docs.limit(0)).withColumn("poor", F.lit(True))
     assert learn_rules(empty) == []
     assert quality_rules.judged(docs.limit(0), []).collect() == []
+
+
+def test_clashing_names(spark):
+    docs = documents(spark, ["short", " ".join(map(str, range(80)))]).withColumns(
+        {c: F.lit("own") for c in ("n_words", "kept", "_words", "base_failed")})
+    assert {r.doc_id: (r.n_words, r.kept) for r in judged(docs, []).collect()} == {0: (1, False), 1: (80, True)}
+    kept = quality_rules.accepted(docs, [])
+    assert kept.columns == docs.columns and kept.collect() == docs.where("doc_id = 1").collect()
