@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitecast.llm import decontaminate, jaccard_join, mixing, personal_data, quality_rules
-from bitecast.llm.tables import read, written
+from bitecast.llm.tables import free_name, read, written
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
     rules = quality_rules.rules_for(docs, read(spark, sf_dir, "labels"))
-    return quality_rules.judged(docs, rules).where("kept").select(*docs.columns)
+    return quality_rules.accepted(docs, rules)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,12 +26,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Near copies share at least 0.8 of their five-word shingles. Ids may repeat or be null:
     rows are told apart all the same, and a null id comes last.
     """
-    keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")  # written, as a repeated task may number anew
-    groups = written(jaccard_join.similar_groups(keyed, id_col="_key", size=5, percent=80).select("_key", "component_id"), "groups")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key"))["_key"]
-    kept = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("_key"))
-    copies = written(groups.select("_key").join(kept, "_key", "left_anti"), "copies")
-    return keyed.join(copies, "_key", "left_anti").drop("_key")
+    key = free_name(docs, "_key")
+    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")  # written, as a repeated task may number anew
+    groups = written(jaccard_join.similar_groups(keyed, id_col=key, size=5, percent=80).select(key, "component_id"), "groups")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key]
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias(key))
+    copies = written(groups.select(key).join(kept, key, "left_anti"), "copies")
+    return keyed.join(copies, key, "left_anti").drop(key)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
