@@ -1,5 +1,7 @@
 """Site scores and cards on hand-built scenarios."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from bitecast.operators import scoring as sc
@@ -94,17 +96,16 @@ def test_share_rounding(spark):
 
 
 def test_top_active(spark):
-    cards = spark.createDataFrame(
-        [("A", "today", "active", 50.0, 10), ("B", "today", "strong", 90.0, 5), ("C", "today", "inactive", 0.0, 2),
-         ("D", "today", "explore", 50.0, 20)],
-        "species string, window_key string, state string, score double, n_total long").withColumn(
-        "top_waterbody", F.lit(None).cast("string")).withColumn("top_bait", F.lit(None).cast("string"))
-    assert [r["species"] for r in sc.top_active(cards).orderBy("position").collect()] == ["B", "D", "A"]
-    eight = spark.createDataFrame([(f"s{i}", "today", "active", float(i), 1) for i in range(8)],
-                                  "species string, window_key string, state string, score double, n_total long")
-    eight = eight.withColumn("top_waterbody", F.lit(None).cast("string")).withColumn(
-        "top_bait", F.lit(None).cast("string"))
-    assert [r["score"] for r in sc.top_active(eight).orderBy("position").collect()] == [7.0, 6.0, 5.0, 4.0, 3.0]
+    """Two windows full of ties, against a plain sort."""
+    rng = random.Random(11)
+    rows = [(f"fish {i:02}", rng.choice(["6h", "today"]), rng.choice(["inactive", "explore", "strong"]), rng.choice([33.3, 71.9]),
+             rng.choice([6, 17]), "bay", "fly") for i in range(40)]
+    cards = spark.createDataFrame(rows, "species string, window_key string, state string, score double, n_total long, "
+                                        "top_waterbody string, top_bait string")
+    for k in (5, 2):
+        got = [(r["window_key"], r["position"], r["species"]) for r in sc.top_active(cards, k).collect()]
+        assert sorted(got) == [(w, place, r[0]) for w in ("6h", "today") for place, r in enumerate(
+            sorted((r for r in rows if r[1] == w and r[2] != "inactive"), key=lambda r: (-r[3], -r[4], r[0]))[:k], 1)]
 
 
 def test_ordinal_helpers(spark):
