@@ -3,8 +3,8 @@
 Notices are found by an exact set-similarity join: a paragraph matches a template when it
 contains at least ``PERCENT`` of the template's distinct words. A template's words are
 ordered from rare to common in the whole corpus. A matching paragraph must hold one of the
-first few (prefix filter), be long enough (length filter), and have its first shared word
-early enough for the rest to reach the threshold (positional filter).
+first few (prefix filter), be long enough (length filter), and have enough words of the
+templates left from its first shared word on, in the same order (positional filter).
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from bitecast.llm.words import blocks
 
 PERCENT = 90
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Wording of common grants and notices, by label.
+#: Wording of common grants and notices, by label. Two that differ in fewer words than the threshold allows, such as
+#: the headers of two versions of a licence, would each match the other's text; only one of such wordings belongs here.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
+    "bsl-1.0": "Distributed under the Boost Software License, Version 1.0",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
@@ -34,6 +36,9 @@ TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files, to deal in the Software without restriction",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+            "held liable for any damages arising from the use of this software",
 }
 _LETTERS = np.ones(256, bool)  # ASCII letters, digits, and everything beyond ASCII
 _LETTERS[:128] = [chr(c).isalnum() for c in range(128)]
@@ -100,8 +105,7 @@ def scanned(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percent: int
     rank = np.argsort(np.argsort(counts, kind="stable"))
     notices = []
     for label, text in templates.items():
-        members = np.unique(np.searchsorted(vocabulary, _words(text)))
-        members = members[np.argsort(rank[members])]
+        members = np.sort(rank[np.unique(np.searchsorted(vocabulary, _words(text)))])
         notices.append((label, members, -(-percent * len(members) // 100)))
 
     def join(words, word) -> list[tuple[int, str, float]]:
@@ -111,16 +115,19 @@ def scanned(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percent: int
         edges = np.unique(np.concatenate((words.offsets, breaks)))
         block = np.searchsorted(edges, words.starts[places], "right")
         length = np.diff(np.searchsorted(words.starts, edges), append=0)
-        pairs = np.unique(block * len(vocabulary) + which)
-        block, which = pairs // len(vocabulary), pairs % len(vocabulary)
+        # Each paragraph's words of the vocabulary, from rare to common, and how many come from there on.
+        block, which = np.divmod(np.unique(block * len(vocabulary) + rank[which]), len(vocabulary))
+        left = np.searchsorted(block, block, "right") - np.arange(len(block))
         found = []
         for label, members, need in notices:
             order = np.full(len(vocabulary), -1)
             order[members] = np.arange(len(members))
             position = order[which]
-            prefix = (position >= 0) & (position <= len(members) - need)
-            candidates = np.unique(block[prefix])
-            candidates = candidates[length[candidates - 1] >= need]
+            prefix = np.flatnonzero((position >= 0) & (position <= len(members) - need))
+            candidates, first = np.unique(block[prefix], return_index=True)
+            first = prefix[first]
+            reach = np.minimum(len(members) - position[first], left[first])
+            candidates = candidates[(length[candidates - 1] >= need) & (reach >= need)]
             shared = np.bincount(np.searchsorted(candidates, block[(position >= 0) & np.isin(block, candidates)]),
                                  minlength=len(candidates))
             for k in np.flatnonzero(shared >= need):

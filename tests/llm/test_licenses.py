@@ -1,3 +1,4 @@
+import random
 import re
 
 from bitecast.llm import licenses
@@ -35,3 +36,31 @@ def test_equals_brute_force(spark):
     got = {r.doc_id: tuple(r)[1:] for r in licenses.scanned(documents(spark, texts).coalesce(1)).collect()}
     assert got == {i: brute_force(t) for i, t in enumerate(texts)}
     assert licenses.scanned(documents(spark, texts).limit(0)).collect() == []
+
+
+def test_reworded_and_cut_notices(spark):
+    bsd, zlib = licenses.TEMPLATES["bsd"], licenses.TEMPLATES["zlib"]
+    texts = [
+        "# " + bsd.replace(", with ", ",\n# with ").replace("permitted", "allowed") + ":",  # a comment block, one word changed
+        zlib.replace("the authors", "the contributors"), " ".join(reversed(zlib.split())),
+        zlib[:len(zlib) // 2], zlib[:80] + "\n\n" + zlib[80:],  # half a notice, and one split by a blank line
+        "The software is free of charge and any person may copy it without restriction.",  # near misses
+        "This program is free to watch, and you can see it again under the terms of the public channel.",
+    ]
+    got = {r.doc_id: r.labels for r in licenses.scanned(documents(spark, texts)).collect()}
+    assert got == {0: "bsd", 1: "zlib", 2: "zlib", 3: "", 4: "", 5: "", 6: ""}
+
+
+def test_random_paragraphs_equal_brute_force(spark):
+    """Random mixes of template words, so that many paragraphs lie just above or below the threshold."""
+    draw = random.Random(5)
+    notices = list(licenses.TEMPLATES.values())
+    texts = []
+    for _ in range(400):
+        words = draw.choice(notices).split()
+        kept = [w for w in words if draw.random() > draw.choice((0, 0.05, 0.1, 0.2))]
+        extra = draw.choice(notices).split()[:draw.randrange(6)]
+        draw.shuffle(kept)
+        texts.append(" ".join(kept + extra) + draw.choice(("", "\n\nfree software")))
+    got = {r.doc_id: tuple(r)[1:] for r in licenses.scanned(documents(spark, texts)).collect()}
+    assert got == {i: brute_force(t) for i, t in enumerate(texts)}
