@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitecast.llm.packets import SCHEMA, packed, unpacked
-from bitecast.llm.tables import partitions, read, written
+from bitecast.llm.packets import SCHEMA, buckets_for, gathered, packed, unpacked
+from bitecast.llm.tables import read, written
 from bitecast.llm.words import blocks, mix
 
 BACKOFF = 0.4
@@ -181,12 +181,12 @@ def scored(docs: DataFrame) -> DataFrame:
     names, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
     order = np.argsort(names)
     common = spark.sparkContext.broadcast((names[order], np.log(n[order])))
-    buckets = max(1, partitions(spark) // 2)
+    buckets = buckets_for(own, "text", megabytes=32)
     rest = counts.where((F.col("n") <= COMMON * total) & (F.col("n") > 1)).mapInArrow(_dealt_counts(buckets), SCHEMA)
-    sums = (own.mapInArrow(_pairs(common, total, buckets), SCHEMA)
-            .groupBy("bucket").applyInArrow(_gains(common, total, buckets), SCHEMA).union(rest)
-            .groupBy("bucket").applyInArrow(_closed(buckets), SCHEMA)
-            .groupBy("bucket").applyInArrow(_totals, "doc_id long, n_words long, log_score double"))
+    pairs = own.mapInArrow(_pairs(common, total, buckets), SCHEMA)
+    gains = gathered(pairs, buckets).applyInArrow(_gains(common, total, buckets), SCHEMA)
+    sums = gathered(gathered(gains.union(rest), buckets).applyInArrow(_closed(buckets), SCHEMA), buckets).applyInArrow(
+        _totals, "doc_id long, n_words long, log_score double")
     return sums.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

@@ -9,11 +9,30 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bitecast.llm.tables import partitions
 
 SCHEMA = "bucket int, kind int, owners binary, counts binary, data binary"
 _NAMES = ["bucket", "kind", "owners", "counts", "data"]
 
 
+def buckets_for(texts: DataFrame, column: str, megabytes: int = 64) -> int:
+    """How many buckets the words of a table need so that each gets those of about ``megabytes`` of text.
+
+    A task's memory thus stays the same when the table grows; small tables get the session's
+    number of shuffle partitions.
+    """
+    size: Column = F.sum(F.octet_length(column).cast("long"))
+    return max(partitions(texts.sparkSession), -(-(texts.agg(size).first()[0] or 0) // (megabytes << 20)))
+
+
+def gathered(packets: DataFrame, buckets: int):
+    """Packets grouped by bucket, each bucket in a task of its own."""
+    return packets.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+
+
 def packed(owners: np.ndarray, values: np.ndarray, bucket: np.ndarray, buckets: int, kind: int = 0) -> pa.RecordBatch:
     """Packets of ``values`` (any fixed-size type) by ``bucket``, each value with its owner."""
     order = np.lexsort((owners, bucket))

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitecast.llm.packets import SCHEMA, packed, unpacked
-from bitecast.llm.tables import partitions, read
+from bitecast.llm.packets import SCHEMA, buckets_for, gathered, packed, unpacked
+from bitecast.llm.tables import read
 from bitecast.llm.words import blocks
 
 
@@ -60,7 +60,7 @@ def _answers(buckets: int):
     return run
 
 
-def _gathered(table: pa.Table) -> pa.Table:
+def _by_document(table: pa.Table) -> pa.Table:
     """One row for each document with repeated runs."""
     owners, hashes = unpacked(table, np.uint64)
     order = np.argsort(owners, kind="stable")
@@ -123,10 +123,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared by 64-bit hashes.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    buckets = partitions(docs.sparkSession)
-    answers = (own.where("id is not null").mapInArrow(_dealt(size, buckets), SCHEMA)
-               .groupBy("bucket").applyInArrow(_answers(buckets), SCHEMA)
-               .groupBy("bucket").applyInArrow(_gathered, "id long, runs binary"))
+    buckets = buckets_for(own, "text")
+    runs = own.where("id is not null").mapInArrow(_dealt(size, buckets), SCHEMA)
+    answers = gathered(gathered(runs, buckets).applyInArrow(_answers(buckets), SCHEMA), buckets).applyInArrow(
+        _by_document, "id long, runs binary")
     return (own.mapInArrow(_compressed, "id long, packed binary, size long")
             .join(answers, "id", "left").select("id", "packed", "size", "runs")
             .mapInArrow(_without(size), "id long, text string, n_words long, removed array<struct<start:long,end:long>>")
