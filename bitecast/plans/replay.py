@@ -30,21 +30,25 @@ def score_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return cards_at(Tables(spark, data_dir), as_of).withColumn("as_of", F.lit(as_of))
 
 
-def publish_cards(spark: SparkSession, data_dir: str, store_dir: str, as_of=None) -> str:
+def publish_version(cards: DataFrame, store_dir: str, as_of) -> str:
     """Write a complete new cards version and only then point readers at it.
 
     Versions live in ``{store_dir}/cards/v=...``; the pointer file names the
     latest complete version.  A failed write never moves the pointer.
     """
-    as_of = as_utc(as_of)
-    version = f"{as_of:%Y%m%dT%H%M%S}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    version = f"{as_utc(as_of):%Y%m%dT%H%M%S}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     path = os.path.join(store_dir, "cards", f"v={version}")
-    score_refresh(spark, data_dir, as_of).write.parquet(path)
+    cards.write.parquet(path)
     pointer = os.path.join(store_dir, "cards_current", f"v={version}")
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.text(pointer)
+    cards.sparkSession.createDataFrame([(path,)], "path string").coalesce(1).write.text(pointer)
     return path
 
 
+def publish_cards(spark: SparkSession, data_dir: str, store_dir: str, as_of=None) -> str:
+    """Publish the cards of a table folder at ``as_of`` as a new version."""
+    return publish_version(score_refresh(spark, data_dir, as_of), store_dir, as_of)
+
+
 def current_cards(spark: SparkSession, store_dir: str) -> DataFrame:
     """The latest published cards version."""
     pointers = spark.read.text(os.path.join(store_dir, "cards_current"))
