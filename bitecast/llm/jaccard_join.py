@@ -9,7 +9,8 @@ the sets that occur on at least T of a query's inverted lists), made to fit a cl
    n-grams in a fixed part of the hash range are dealt out and counted; a text with more
    of its own there than T allows is settled, and most texts are.
 3. Of the rest, linked sets always share a run of two n-grams, adjacent in hash order,
-   near the start of that order. These runs tie candidates into clusters.
+   near the start of that order. These runs tie candidates into clusters. Clusters that
+   one task can't search are split again, by the rarest n-grams of each set.
 4. Inside a cluster each query merges its short inverted lists, probes the long ones by
    binary search, and keeps the sets that reach the required overlap (DivideSkip). Sets
    already reached leave the index, so a group of near copies is searched a few times,
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitecast.llm.components import connected_components
@@ -31,6 +32,7 @@ from bitecast.llm.words import blocks, mix
 
 BLOCK_SETS = 2048  # sets of one cluster that a task searches together
 FILTER_BITS = 1 << 26
+FILTER_PART = 1 << 20  # bits that are set together
 _RUN = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -161,11 +163,18 @@ def _summed(table: pa.Table) -> pa.Table:
 
 def _filter(prints: DataFrame) -> np.ndarray:
     """A bit map of fixed size (8 MB) in which the bit of every fingerprint is set."""
-    place = F.col("print").bitwiseAND(FILTER_BITS - 1)
-    words = (prints.groupBy(F.shiftright(place, 5).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(print & 31))")).alias("bits")).toArrow())
+    def run(table: pa.Table) -> pa.Table:
+        place = table.column("place").to_numpy() & (FILTER_PART - 1)
+        bits = np.zeros(FILTER_PART, np.uint8)
+        bits[place] = 1
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    place = F.col("print").bitwiseAND(FILTER_BITS - 1).alias("place")
+    parts = (prints.select(place).select("place", F.expr(f"cast(place div {FILTER_PART} as int)").alias("part"))
+             .groupBy("part").applyInArrow(run, "part int, bits binary"))
     bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    for part, data in parts.collect():
+        bits[part * (FILTER_PART // 32):(part + 1) * (FILTER_PART // 32)] = np.frombuffer(data, np.uint32)
     return bits
 
 
@@ -289,17 +298,50 @@ def _search(percent: int):
     return run
 
 
+def _ngrams(batches):
+    """Every n-gram of each set, with the number of n-grams that a linked set needs at least."""
+    for batch in batches:
+        for name, needed, members in zip(*(c.to_pylist() for c in batch.columns)):
+            s = np.frombuffer(members, np.int64)
+            yield pa.record_batch([pa.array(s), pa.array(np.full(len(s), name)), pa.array(np.full(len(s), needed))],
+                                  ["ngram", "print", "needed"])
+
+
+def _split(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Clusters of at most BLOCK_SETS sets as they are, larger ones split where no link can be.
+
+    With n-grams ordered from rare to common, two linked sets share one of the first
+    (1 - t) n + 1 of each. N-grams that no other set of a large cluster has come first in
+    that order, so most sets that only share common passages have nothing left to tie them.
+    """
+    large = clusters.groupBy("component").count().where(F.col("count") > BLOCK_SETS).select("component")
+    if large.isEmpty():
+        return clusters
+    members = clusters.join(large, "component", "left_semi").select(F.col("node").alias("print"))
+    needed = F.ceil(F.octet_length("ngrams") / 8 * percent / 100).cast("long").alias("needed")
+    ngrams = written(sets.join(members, "print", "left_semi").select("print", needed, "ngrams")
+                     .mapInArrow(_ngrams, "ngram long, print long, needed long"), "ngrams")
+    common = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    order = Window.partitionBy("print").orderBy(F.col("held").desc(), F.col("ngram").desc())  # from the common end
+    rare = (ngrams.join(common.hint("merge"), "ngram").withColumn("rank", F.row_number().over(order))
+            .where("rank >= needed").select("ngram", "print"))
+    rare = written(rare, "rare")
+    low = rare.groupBy("ngram").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low <> high")
+    ties = rare.join(low.hint("merge"), "ngram").select(F.col("print").alias("a"), F.col("low").alias("b"))
+    return clusters.join(large, "component", "left_anti").unionByName(connected_components(ties))
+
+
 def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links inside clusters. Blocks meet the cluster's first block, then, where that left
     a cluster in several pieces, each other."""
     spread = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    placed = (clusters.join(spread, "component").where("members > 1")
+    placed = (clusters.join(spread.hint("merge"), "component").where("members > 1")
               .withColumn("blocks", F.ceil(F.col("members") / BLOCK_SETS).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     placed = written(placed.select(F.col("node").alias("print"), "component", "blocks", "block"), "clusters")
 
     def searched(rows: DataFrame) -> DataFrame:
-        return written(rows.join(sets, "print").select("component", "x", "y", "known", "print", "ngrams")
+        return written(rows.join(sets.hint("merge"), "print").select("component", "x", "y", "known", "print", "ngrams")
                        .groupBy("component", "x", "y").applyInArrow(_search(percent), "a long, b long"), "links")
 
     first = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1))
@@ -309,11 +351,11 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     if split.isEmpty():
         return links
     known = connected_components(links)
-    split = split.join(known.select(F.col("node").alias("print"), F.col("component").alias("known")), "print", "left")
+    split = split.join(known.select(F.col("node").alias("print"), F.col("component").alias("known")).hint("merge"), "print", "left")
     split = split.withColumn("known", F.coalesce("known", "print"))
     open_ = split.groupBy("component").agg(F.min("known").alias("lo"), F.max("known").alias("hi")).where("lo <> hi")
     other = F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("other")
-    rest = (split.join(open_, "component", "left_semi").where("block > 0").select("*", other).where("other <> block")
+    rest = (split.join(open_.hint("merge"), "component", "left_semi").where("block > 0").select("*", other).where("other <> block")
             .select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                     "known", "print"))
     return links.unionByName(searched(rest))
@@ -346,22 +388,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .groupBy("bucket").applyInArrow(_summed, "print long, shared long"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)  # n-grams that a linked set may have on its own
     grows = F.col("n") * (100 - percent) >= percent  # the set and one n-gram more are similar enough
-    wanted = written(distinct.join(shared, "print", "left").where(grows)
+    wanted = written(distinct.join(shared.hint("merge"), "print", "left").where(grows)
                      .where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= spare).select("print"), "wanted")
     bits = spark.sparkContext.broadcast(_filter(wanted))
     sets = own.select("text").mapInArrow(_candidate_sets(size, bits), "print long, ngrams binary")
-    sets = written(sets.join(wanted, "print", "left_semi").dropDuplicates(["print"]), "sets")
+    sets = written(sets.join(wanted.hint("merge"), "print", "left_semi").dropDuplicates(["print"]), "sets")
     runs = sets.select("print", "ngrams").mapInArrow(_runs(percent), "run long, print long")
     runs = written(runs, "runs")
     ties = runs.join(runs.groupBy("run").agg(F.min("print").alias("low"), F.max("print").alias("high"))
-                     .where("low <> high"), "run").select(F.col("print").alias("a"), F.col("low").alias("b"))
-    links = _links(sets, connected_components(ties), percent)
+                     .where("low <> high").hint("merge"), "run").select(F.col("print").alias("a"), F.col("low").alias("b"))
+    links = _links(sets, _split(connected_components(ties), sets, percent), percent)
     groups = connected_components(links)
-    names = distinct.join(groups, distinct["print"] == groups["node"], "left").select(
+    names = distinct.join(groups.hint("merge"), distinct["print"] == groups["node"], "left").select(
         "print", "id", F.coalesce("component", "print").alias("component"))
     smallest = names.groupBy("component").agg(F.min("id").alias("component_id"))
-    names = names.join(smallest, "component").select("print", "component_id")
-    return rows.join(names, "print", "left").select(
+    names = names.join(smallest.hint("merge"), "component").select("print", "component_id")
+    return rows.join(names.hint("merge"), "print", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 

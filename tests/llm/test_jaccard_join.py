@@ -65,6 +65,26 @@ def test_large_clusters_are_searched_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_join.similar_groups(docs).collect())) == whole
 
 
+def test_common_passages_do_not_hold_large_clusters_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 1 << 62, 70)
+    sets = [np.concatenate((common, rng.integers(0, 1 << 62, 30))) for _ in range(20)]
+    sets.append(np.concatenate((sets[0][:-5], rng.integers(0, 1 << 62, 5))))  # nearly the first one
+    rows = spark.createDataFrame([(i, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)], "print long, ngrams binary")
+    one = rows.selectExpr("print node", "0L component")
+    assert {tuple(r) for r in jaccard_join._split(one, rows, 85).select("node", "component").collect()} == {(0, 0), (20, 0)}
+    small = one.where("node < 4")
+    assert jaccard_join._split(small, rows, 85).count() == 4
+
+
+def test_filter_has_the_bit_of_every_fingerprint(spark):
+    prints = [5, -1, 1 << 40, (1 << 26) - 1, 1 << 21, 33]
+    bits = jaccard_join._filter(spark.createDataFrame([(p,) for p in prints], "print long"))
+    places = {p & (jaccard_join.FILTER_BITS - 1) for p in prints}
+    assert set(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")).tolist()) == places
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(3, "a b c d e"), (3, "x y z u v"), (None, "a b c d e"), (None, "q"), (9, "x y z u v")])
     got = {tuple(r) for r in jaccard_join.similar_groups(docs).collect()}
