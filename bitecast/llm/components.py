@@ -15,6 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     without edges has no row. Alternates two star operations, each of which links the
     neighbours of a node to their smallest one, until nothing changes. The number of
     edges never grows, and a node with very many neighbours is reduced map-side first.
+    Joins merge sorted rows, so no part of the graph passes through the driver.
     """
     pairs = written(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                     .distinct(), "edges")
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(low.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(low, "u")
+        small = (large.join(low.hint("merge"), "u")
                  .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                  .select("e.*").where("u <> v").distinct())

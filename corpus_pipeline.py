@@ -30,9 +30,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")  # written, as a repeated task may number anew
     groups = written(jaccard_join.similar_groups(keyed, id_col=key, size=5, percent=80).select(key, "component_id"), "groups")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key]
-    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias(key))
-    copies = written(groups.select(key).join(kept, key, "left_anti"), "copies")
-    return keyed.join(copies, key, "left_anti").drop(key)
+    kept = groups.join(keyed.select(key, "doc_id").hint("merge"), key).groupBy("component_id").agg(first.alias(key))
+    copies = written(groups.select(key).join(kept.hint("merge"), key, "left_anti"), "copies")
+    return keyed.join(copies.hint("merge"), key, "left_anti").drop(key)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
