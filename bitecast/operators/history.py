@@ -1,57 +1,17 @@
-"""Site features at every collection cycle of a stretch of history, in one job.
-
-Looping over cycles would read the catches once for each.  Here catches are merged per site
-and cycle first, and each merged row is then repeated for the cycles whose window holds it.
-Baits are too many for that.  A site with any bait has a top count of at least one, so only
-baits (and families) that are held twice or more at a time matter beyond that: arrivals and
-departures give the cycles between which a bait's count stays the same, and only stretches
-with a count of two or more are repeated.  All of a site's rows meet in one aggregation,
-whose size follows the number of sites and cycles, not that of catches.
-"""
+"""Site features at every collection cycle of a stretch of history, in one job."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitecast.config import SETTINGS, as_utc
-from bitecast.functions.bait import bait_family
 from bitecast.functions.calendar import hours_since_reset
-from bitecast.operators import features as feat
-from bitecast.operators.windows import distinct_catches, tier_classify
+from bitecast.operators.moments import features_at_cycles
 
 CYCLE_KEYS = ["cycle_at", "species", "window_key", "waterbody"]
-_SITE = ["species", "waterbody", "window_key"]
-_STEP = _dt.timedelta(minutes=SETTINGS.cycle_minutes)
-
-
-def _in_windows(df: DataFrame, cycles: int) -> DataFrame:
-    """Each row once per window, with the first and last cycle whose window holds it.
-
-    ``before`` and ``after`` number the cycles at or next to the sighting.
-    """
-    spans = F.array(*[F.struct(F.lit(key).alias("key"), F.lit(_dt.timedelta(hours=hours) // _STEP).alias("n"))
-                      for key, hours in SETTINGS.windows.items()])
-    df = df.withColumn("_window", F.explode(spans))
-    return df.select(
-        "*", F.col("_window.key").alias("window_key"), F.greatest("after", F.lit(0)).alias("first_cycle"),
-        F.least(F.col("before") + F.col("_window.n"), F.lit(cycles)).alias("last_cycle"),
-    ).drop("_window", "before", "after").filter("first_cycle <= last_cycle")
-
-
-def _held_often(merged: DataFrame, name: str, cycles: int) -> DataFrame:
-    """Counts of two or more of the same ``name`` at a site: ``first_cycle`` to ``last_cycle`` and ``n``."""
-    spans = _in_windows(merged.filter(feat.has_bait(F.col(name))).groupBy("species", "waterbody", name, "before", "after")
-                        .agg(F.sum("n_total").alias("n")), cycles)
-    changes = F.array(F.struct(F.col("first_cycle").alias("at"), F.col("n").alias("change")),
-                      F.struct((F.col("last_cycle") + 1).alias("at"), (-F.col("n")).alias("change")))
-    steps = (spans.select(*_SITE, name, F.explode(changes).alias("c")).groupBy(*_SITE, name, F.col("c.at").alias("at"))
-             .agg(F.sum("c.change").alias("change")))
-    order = Window.partitionBy(*_SITE, name).orderBy("at")
-    return (steps.withColumn("n", F.sum("change").over(order)).withColumn("last_cycle", F.lead("at").over(order) - 1)
-            .filter("n >= 2").select(*_SITE, name, F.col("at").alias("first_cycle"), "last_cycle", "n"))
 
 
 def cycle_features(catches: DataFrame, master: DataFrame, start, end, top_bait: bool = False) -> DataFrame:
@@ -61,40 +21,12 @@ def cycle_features(catches: DataFrame, master: DataFrame, start, end, top_bait:
     The name of the top bait is left out unless asked for.
     """
     start, end = as_utc(start), as_utc(end)
-    cycles = (end - start) // _STEP
     seen = F.col("first_seen")
     widest = _dt.timedelta(hours=max(SETTINGS.windows.values()))
     recent = catches.filter((seen >= F.lit(start - widest)) & (seen <= F.lit(end)))
-    recent = distinct_catches(recent.select("id", "species", "waterbody", "weight_g", "bait", "first_seen"))
-    start_us = int(start.timestamp() * 1_000_000)
-    cycle = (F.unix_micros(seen) - F.lit(start_us)) / F.lit(_STEP // _dt.timedelta(microseconds=1))
-    recent = recent.withColumn("before", F.floor(cycle)).withColumn("after", F.ceil(cycle))
-    merged = feat.tier_stats(tier_classify(recent, master, keep_thresholds=True),
-                             ["species", "waterbody", "bait", "before", "after"]).withColumn("family", bait_family("bait"))
-
-    with_bait, with_family = feat.has_bait(F.col("bait")), feat.has_bait(F.col("family"))
-    sums = [*feat.COUNT_COLUMNS, "w_sum", "n_with_bait", "n_with_family"]
-    largest = ["w_max", "trophy_g", "rare_trophy_g", "top_n", "family_top_n"]
-    own = (merged.withColumn("n_with_bait", F.when(with_bait, F.col("n_total")).otherwise(0))
-           .withColumn("n_with_family", F.when(with_family, F.col("n_total")).otherwise(0))
-           .withColumn("top_n", F.when(with_bait, F.lit(1).cast("long")))
-           .withColumn("family_top_n", F.when(with_family, F.lit(1).cast("long")))
-           .withColumn("top", F.when(with_bait, F.struct(F.lit(-1).cast("long").alias("rank"), F.col("bait").alias("bait")))))
-    kept = [*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in largest), F.min("w_min").alias("w_min"),
-            *([F.min("top").alias("top")] if top_bait else [])]
-    own = _in_windows(own.groupBy("species", "waterbody", "before", "after").agg(*kept), cycles)
-    baits = _held_often(merged, "bait", cycles).withColumn("top_n", F.col("n")).withColumn(
-        "top", F.struct((-F.col("n")).alias("rank"), F.col("bait").alias("bait")))
-    families = _held_often(merged, "family", cycles).withColumn("family_top_n", F.col("n"))
-    parts = (own.unionByName(baits.drop("n", "bait", *([] if top_bait else ["top"])), allowMissingColumns=True)
-             .unionByName(families.drop("n", "family"), allowMissingColumns=True))
-    sites = (parts.withColumn("cycle", F.explode(F.sequence("first_cycle", "last_cycle")))
-             .groupBy("cycle", *_SITE).agg(*kept))
-    at = F.timestamp_micros(F.lit(start_us) + F.col("cycle") * F.lit(_STEP // _dt.timedelta(microseconds=1)))
-    return sites.withColumn("cycle_at", at).select(
-        *CYCLE_KEYS, *feat.COUNT_COLUMNS, feat.share_percent(F.col("top_n"), F.col("n_with_bait")).alias("consistency"),
-        *([F.col("top.bait").alias("top_bait")] if top_bait else []),
-        feat.share_percent(F.col("family_top_n"), F.col("n_with_family")).alias("family_consistency"),
-        *feat.ratio_columns(F.col("w_max"), F.col("w_min"), F.col("w_sum"), F.col("n_total"), F.col("trophy_g"),
-                            F.col("rare_trophy_g")),
-        hours_since_reset(F.col("cycle_at")).alias("hours_since_reset"))
+    micros = _dt.timedelta(microseconds=1)
+    first, last = ((t - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // micros for t in (start, end))
+    step = _dt.timedelta(minutes=SETTINGS.cycle_minutes) // micros
+    sites = features_at_cycles(recent, master, first, last, step, "cycle_at")
+    sites = sites.select(*CYCLE_KEYS, *[c for c in sites.columns if c not in CYCLE_KEYS])
+    return (sites if top_bait else sites.drop("top_bait")).withColumn("hours_since_reset", hours_since_reset(F.col("cycle_at")))
