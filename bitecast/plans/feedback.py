@@ -33,7 +33,7 @@ def _checked(t: Tables) -> DataFrame:
     """Events (once per id) with validation columns. Sites are only counted for this, not scored."""
     events = rp.distinct_events(t.report_events)
     lo, hi = _event_bounds(events)
-    counts = rp.record_counts(events.select(*rp.EVENT_KEY).distinct(), t.catches, t.species_master, lo, hi)
+    counts = rp.record_counts(events.select(*rp.EVENT_KEY).distinct(), rp.sightings(t.catches, t.species_master, lo, hi))
     return rp.validate(rp.with_snapshots(events, counts, ["n_total"]), t.users)
 
 
