@@ -2,11 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 bidirectional LSTM with a CRF, trained on windows around such spans and around quoted
-secrets, adds spellings that the patterns miss. It reads overlapping windows; each
-character takes its tag from the window in which it lies closest to the middle.
+secrets, adds spellings that the patterns miss. It reads windows; each character takes its
+tag from the window in which it lies closest to the middle.
 
-It reads the windows that hold a digit or part of a long quoted word. IP addresses, cards
-and phone numbers have digits; a secret may be of letters only, but is quoted.
+Every digit, every @ and every long word lies well inside a window. Text without them can
+hold no span that passes the checks: addresses have an @, IP addresses, cards and phone
+numbers have digits, and a secret is a long word, quoted or not.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from bitecast.llm.tables import read, shared
 from bitecast.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-WINDOW, STRIDE = 64, 32
+WINDOW, STRIDE, MARGIN = 64, 32, 12
 TRAINING_DOCS = 1500  # bound on the documents whose windows train the tagger
 DOC_WINDOWS = 6  # and on the windows taken from each
 LETTER_COPIES = 6  # made of each window with a secret
@@ -35,7 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|api[_-]?key)\s*[:=]\s*[\"']([^\s\"']{12,200})[\"']")
-_QUOTED = re.compile(r"[\"']([^\s\"']{12,})(?=[\"'])")
+_WORD = re.compile(r"[^\s\"']{12,}")
 _DIGIT = re.compile("[0-9]")
 
 
@@ -56,7 +57,7 @@ def valid(kind: str, found: str) -> bool:
         return 13 <= digits <= 19 and luhn(found)
     if kind == "phone":
         return 9 <= digits <= 15
-    return kind == "email" or len(found) >= 12
+    return kind == "email" or _WORD.fullmatch(found) is not None
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,13 +85,21 @@ def pattern_spans(text: str, checked: bool = True) -> list[tuple[str, int, int]]
     return spans
 
 
+def _held(text: str, letters: np.ndarray) -> np.ndarray:
+    """Places of every digit, @ and long word."""
+    held = (letters >= 48) & (letters <= 57) | (letters == 64)
+    for m in _WORD.finditer(text):
+        held[m.start():m.end()] = True
+    return np.flatnonzero(held)
+
+
 def _windows(text: str, letters: np.ndarray) -> np.ndarray:
-    """Starts of the overlapping windows that hold a digit or part of a long quoted word."""
-    digits = np.flatnonzero((letters >= 48) & (letters <= 57)) // STRIDE
-    quoted = [np.arange(m.start(1) // STRIDE, (m.end(1) - 1) // STRIDE + 1) for m in _QUOTED.finditer(text)]
-    held = np.concatenate((digits, *quoted))
-    starts = np.unique(np.concatenate((held, held - 1))) * STRIDE
-    return np.unique(np.clip(starts, 0, None))
+    """Starts of windows that hold all those places, each with what stands before it and some text after it."""
+    places, starts, at = _held(text, letters), [], 0
+    while at < len(places):
+        starts.append(max(int(places[at]) - WINDOW // 2, 0))
+        at = np.searchsorted(places, starts[-1] + WINDOW - MARGIN)
+    return np.array(starts, np.int64)
 
 
 def _letters(text: str) -> np.ndarray:
@@ -112,16 +121,19 @@ def labelled_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     for kind, start, end in sorted(spans, key=lambda s: s[2] - s[1]):  # longer spans win
         tags[start:end] = 2 * KINDS.index(kind) + 2
         tags[start] -= 1
-    starts = _windows(text, letters)
+    blocks = _held(text, letters) // STRIDE
+    starts = np.unique(np.clip(np.concatenate((blocks, blocks - 1)), 0, None)) * STRIDE  # spans lie anywhere in them
     return _cut(letters, starts), tags[starts[:, None] + np.arange(WINDOW)]
 
 
 def _letters_only(windows: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Copies of the windows that hold a secret, with random letters in its place.
 
-    Texts show few such secrets. In every third copy the words before it are random too,
-    and it is not tagged: a long quoted word is no secret unless its name says so.
+    Texts show few such secrets. In every second copy letters of the text's plain words stand
+    in its place and before it, and it is not tagged: a long word is no secret unless its name says so.
     """
+    plain = windows[~(tags > 0).any(1)].ravel()
+    plain = plain[(plain >= 97) & (plain < 123)]
     inside = tags > 2 * KINDS.index("secret")
     rows = np.repeat(np.flatnonzero(inside.any(1)), LETTER_COPIES)
     windows, tags, inside = windows[rows].copy(), tags[rows].copy(), inside[rows]
@@ -129,12 +141,13 @@ def _letters_only(windows: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np
     lower = random.integers(97, 123, windows.shape)
     mixed = lower - 32 * random.integers(0, 2, windows.shape)
     turn = np.arange(len(rows))[:, None]
-    windows = np.where(inside, np.where(turn % 2, mixed, lower), windows).astype(np.uint8)
+    words = np.resize(plain, windows.shape) if len(plain) > WINDOW else lower
     opens = tags == 2 * KINDS.index("secret") + 1
     first = np.where(opens.any(1), opens.argmax(1), 0)[:, None]
-    unnamed = (turn % 3 == 2) & (first > 12)
-    before = unnamed & (np.arange(WINDOW) < first) & (windows >= 97) & (windows < 123)
-    return np.where(before, lower, windows).astype(np.uint8), np.where(unnamed & inside, 0, tags).astype(np.uint8)
+    unnamed = (turn % 2 == 0) & (first > 12)
+    before = (np.arange(WINDOW) < first) & (windows >= 97) & (windows < 123)
+    windows = np.where(inside, np.where(turn % 4 == 1, mixed, lower), windows)
+    return np.where(unnamed & (inside | before), words, windows).astype(np.uint8), np.where(unnamed & inside, 0, tags).astype(np.uint8)
 
 
 def train(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Tagger | None:
@@ -170,7 +183,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
     if not cut:
         return [[] for _ in texts]
     cut = np.concatenate(cut)
-    tags = np.concatenate([tagger.decode(cut[i:i + 4096].astype(np.int64)) for i in range(0, len(cut), 4096)])
+    tags = np.concatenate([tagger.decode(cut[i:i + 512].astype(np.int64)) for i in range(0, len(cut), 512)])
     out, row = [], 0
     middle = np.abs(np.arange(WINDOW) - (WINDOW - 1) / 2)
     for text, own, begin in zip(texts, letters, starts):

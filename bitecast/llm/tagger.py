@@ -121,15 +121,44 @@ class Tagger:
                 self.weights[k] -= rate * 0.1 ** (turn / steps) * fair[0] / fair[1]
         return self
 
+    def _scores(self, windows: np.ndarray) -> np.ndarray:
+        """The emission scores of ``_forward`` in single precision, each gate in an array of its own."""
+        w, size = self.weights, self.hidden
+        half = np.repeat([0.5, 0.5, 0.5, 1], size)  # the first three gates are sigmoids
+        letter, state = (np.ascontiguousarray((w[k] * half).reshape(2, -1, 4, size).transpose(2, 0, 1, 3), np.float32)
+                         for k in ("letter", "state"))
+        letters = np.minimum(windows, LETTERS - 1).T
+        gates = np.empty((4, 2, len(windows), size), np.float32)
+        given, cell = np.empty_like(gates), np.zeros_like(gates[0])
+        states = np.zeros((len(letters) + 1, *cell.shape), np.float32)
+        for t, now in enumerate(zip(letters, letters[::-1])):
+            for gate in range(4):
+                for side in (0, 1):
+                    letter[gate, side].take(now[side], 0, out=given[gate, side], mode="clip")
+            np.matmul(states[t], state, out=gates)
+            gates += given
+            np.tanh(gates, out=gates)
+            enter, keep, leave = 0.5 * (gates[:3] + 1)
+            cell = keep * cell + enter * gates[3]
+            np.multiply(leave, np.tanh(cell), out=states[t + 1])
+        out = w["out"].astype(np.float32)
+        return states[1:, 0] @ out[0] + states[:0:-1, 1] @ out[1] + w["bias"].astype(np.float32)
+
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The most likely tag sequence of each window (Viterbi)."""
-        scores, _ = self._forward(windows)
+        scores, step = self._scores(windows), self.weights["step"].astype(np.float32)
+        # Where no tag can gain on 0, with the best steps to it and back, all tags are 0.
+        gain = np.maximum(step.max(0) - step[0, 0], 0) + max((step[:, 0] - step[0, 0]).max(), 0)
+        open_ = np.flatnonzero((scores[..., 1:] + gain[1:] > scores[..., :1]).any((0, 2)))
+        tags = np.zeros(windows.shape, np.int64)
+        scores = scores[:, open_]
         best, back = scores[0], []
         for now in scores[1:]:
-            ways = best[:, :, None] + self.weights["step"]
+            ways = best[:, :, None] + step
             back.append(ways.argmax(1))
             best = ways.max(1) + now
         path = [best.argmax(1)]
-        for step in reversed(back):
-            path.append(step[np.arange(len(step)), path[-1]])
-        return np.stack(path[::-1], 1)
+        for way in reversed(back):
+            path.append(way[np.arange(len(way)), path[-1]])
+        tags[open_] = np.stack(path[::-1], 1)
+        return tags

@@ -42,6 +42,30 @@ def test_patterns_equal_plain_search():
     assert luhn("4111111111111111") and not luhn("4111111111111112")
 
 
+class Words:
+    """Tags every word as a secret."""
+
+    def decode(self, windows):
+        return np.where(windows == ord(" "), 0, 2 * personal_data.KINDS.index("secret") + 2)
+
+
+def test_every_long_word_and_at_is_read():
+    rng = random.Random(6)
+    texts = ["password: abcdefghijklmnopqrst"]  # made up for the test
+    texts += [" ".join("é" * rng.choice([1, 5, 12, 14, 90]) for _ in range(rng.randint(1, 60))) for _ in range(200)]
+    for text, (_, spans) in zip(texts, personal_data.all_spans(texts, Words())):
+        assert spans == [("secret", *m.span()) for m in re.finditer(r"\S{12,}", text)], text
+    text = "é " * 50 + "jörg@müller" + " é" * 50  # made up for the test
+    letters = personal_data._letters(text)
+    assert any(s <= 100 and 111 <= s + personal_data.WINDOW for s in personal_data._windows(text, letters))
+
+
+def test_single_precision_scores_match():
+    rng = np.random.default_rng(2)
+    tagger, windows = Tagger(5), rng.integers(0, 140, (30, 20))
+    assert np.allclose(tagger._scores(windows), tagger._forward(windows)[0], atol=1e-4)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     tagger = Tagger(3, hidden=3)
