@@ -6,7 +6,7 @@ import numpy as np
 
 from bitecast.models import growing
 from bitecast.models import training as tr
-from bitecast.operators.forest import LEAF
+from bitecast.operators.forest import LEAF, _votes, _walkable
 
 
 def entropy(y):
@@ -55,3 +55,18 @@ def test_many_rows_take_seconds_a_tree():
     start = time.process_time()
     growing.grow(bins, rng.integers(0, 4, 100_000), rng, 12, 5, 4)
     assert time.process_time() - start < 10
+
+
+def test_rows_walk_all_trees_to_their_leaves():
+    rng = np.random.default_rng(7)
+    bins, y = rng.integers(0, 40, (5000, 5)).astype(np.uint8), rng.integers(0, 4, 5000)
+    expected, trees = np.zeros((5000, 4)), []
+    for _ in range(3):
+        feature, cut, child, counts = growing.grow(bins, y, rng, 6, 5, 2)
+        trees.append(_walkable(feature, cut.astype(float), child, child + 1, counts.astype(float)))
+        for i, row in enumerate(bins):
+            node = 0
+            while feature[node] != LEAF:
+                node = child[node] + int(row[feature[node]] > cut[node])
+            expected[i] += counts[node]
+    assert np.array_equal(_votes(bins.astype(float), trees), expected)
