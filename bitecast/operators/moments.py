@@ -38,14 +38,14 @@ _FOUND = ("species string, waterbody string, window_key string, at long, n_rare
 def merged_catches(catches: DataFrame, master: DataFrame) -> DataFrame:
     """Graded catches merged by site, bait and sighting, each with the days whose moments can see it."""
     seen = catches.where("first_seen IS NOT NULL").select("id", "species", "waterbody", "weight_g", "bait", "first_seen")
-    key = ["species", "waterbody", "bait", "first_seen"]
-    # Copies of a catch and the catches of a merged row have the same key, so one exchange serves both steps.
-    rows = feat.tier_stats(tier_classify(distinct_catches(seen.repartition(*key)), master, keep_thresholds=True), key)
     at = F.unix_micros("first_seen")
     days = F.sequence(F.floor(at / DAY), F.floor((at + DAY) / DAY))
+    # Copies of a catch and the catches of a merged row are of one group, so one exchange serves all steps up to the groups.
+    parts = int(catches.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # groups take time, so few bytes still need all tasks
+    dealt = seen.withColumn("day", F.explode(days)).repartition(parts, *_GROUP)
+    rows = feat.tier_stats(tier_classify(distinct_catches(dealt), master, keep_thresholds=True), [*_GROUP, "bait", "first_seen"])
     named = {name: F.when(feat.has_bait(F.col(name)), F.col(name)) for name in ("bait", "family")}
-    return (rows.withColumn("family", bait_family("bait")).withColumns(named).withColumn("at", at)
-            .withColumn("day", F.explode(days)).drop("first_seen"))
+    return rows.withColumn("family", bait_family("bait")).withColumns(named).withColumn("at", at).drop("first_seen")
 
 
 def _most_frequent(names: pa.Array, n: np.ndarray, cuts: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
@@ -107,37 +107,36 @@ def _window(rows: pa.Table, seen: np.ndarray, at: np.ndarray, length: int) -> di
     return {"at": pa.array(at)} | {name: values.take(pa.array(same.ravel())) for name, values in out.items()}
 
 
-def _evaluated(cycles: tuple[int, int, int] | None = None):
-    """Evaluate a group: at its rows with a window key, or at the ``cycles`` (first, last, step) of its day."""
-    names = [field.split()[0] for field in _FOUND.split(", ")]
-    types = [pa.string() if field.endswith("string") else pa.int64() for field in _FOUND.split(", ")]
-    schema = pa.schema(list(zip(names, types)))
+_SCHEMA = pa.schema([(name, pa.string() if kind == "string" else pa.int64()) for name, kind in map(str.split, _FOUND.split(", "))])
+
+
+def _answered(key: tuple, table: pa.Table, asked: dict[str, np.ndarray]) -> pa.Table:
+    """What the windows hold that end at the ``asked`` moments, from the catches of one group."""
+    if not table.num_rows or not any(map(len, asked.values())):
+        return _SCHEMA.empty_table()
+    rows = table.take(pc.sort_indices(table, [("at", "ascending")])).combine_chunks()
+    rows = {name: rows[name].combine_chunks() for name in (*SUMS, "at", "w_max", "w_min", "bait", "family", "trophy_g", "rare_trophy_g")}
+    out = []
+    for window, at in asked.items():
+        found = _window(rows, rows["at"].to_numpy(), at, WINDOWS[window])
+        if found:
+            found |= {"species": key[0].as_py(), "waterbody": key[1].as_py(), "window_key": window,
+                      "trophy_g": pc.max(rows["trophy_g"]).as_py(), "rare_trophy_g": pc.max(rows["rare_trophy_g"]).as_py()}
+            size = len(found["at"])
+            out.append(pa.table([v if isinstance(v := found[field.name], pa.Array) else pa.repeat(pa.scalar(v, field.type), size)
+                                 for field in _SCHEMA], schema=_SCHEMA))
+    return pa.concat_tables(out) if out else _SCHEMA.empty_table()
 
-    def run(key, table):
-        species, waterbody, day = (k.as_py() for k in key)
-        if cycles is None:
-            moments = table.filter(pc.is_valid(table["window_key"]))
-            asked = {k: np.sort(moments.filter(pc.equal(moments["window_key"], k))["at"].to_numpy()) for k in WINDOWS}
-            table = table.filter(pc.is_null(table["window_key"]))
-        else:
-            first, last, step = cycles
-            begin = max(first, first - (first - day * DAY) // step * step)
-            asked = dict.fromkeys(WINDOWS, np.arange(begin, min(last, (day + 1) * DAY - 1) + 1, step))
-        if not table.num_rows or not any(map(len, asked.values())):
-            return schema.empty_table()
-        rows = table.take(pc.sort_indices(table, [("at", "ascending")])).combine_chunks()
-        rows = {name: rows[name].combine_chunks() for name in (*SUMS, "at", "w_max", "w_min", "bait", "family", "trophy_g", "rare_trophy_g")}
-        out = []
-        for window, at in asked.items():
-            found = _window(rows, rows["at"].to_numpy(), at, WINDOWS[window])
-            if found:
-                found |= {"species": species, "waterbody": waterbody, "window_key": window, "trophy_g": pc.max(rows["trophy_g"]).as_py(),
-                          "rare_trophy_g": pc.max(rows["rare_trophy_g"]).as_py()}
-                size = len(found["at"])
-                out.append(pa.table([v if isinstance(v := found[name], pa.Array) else pa.repeat(pa.scalar(v, kind), size)
-                                     for name, kind in zip(names, types)], schema=schema))
-        return pa.concat_tables(out) if out else schema.empty_table()
 
+def _at_moments(key, table, moments):
+    return _answered(key, table, {k: np.sort(moments.filter(pc.equal(moments["window_key"], k))["at"].to_numpy()) for k in WINDOWS})
+
+
+def _at_cycles(first: int, last: int, step: int):
+    def run(key, table):
+        day = key[2].as_py()
+        begin = max(first, first - (first - day * DAY) // step * step)
+        return _answered(key, table, dict.fromkeys(WINDOWS, np.arange(begin, min(last, (day + 1) * DAY - 1) + 1, step)))
     return run
 
 
@@ -153,12 +152,12 @@ def features_at(moments: DataFrame, catches: DataFrame, master: DataFrame, time:
     """Features of the site of each distinct (species, waterbody, window_key, ``time``) that has catches in its window."""
     at = F.unix_micros(time)
     asked = moments.dropna(subset=["species", "waterbody", time]).select(
-        "species", "waterbody", "window_key", at.alias("at"), F.floor(at / DAY).alias("day"))
-    rows = merged_catches(catches, master).unionByName(asked, allowMissingColumns=True)
-    return _features(rows.groupBy(*_GROUP).applyInArrow(_evaluated(), _FOUND), time)
+        *(F.col(c).alias(c) for c in ("species", "waterbody", "window_key")), at.alias("at"), F.floor(at / DAY).alias("day"))
+    rows = merged_catches(catches, master).groupBy(*_GROUP).cogroup(asked.groupBy(*_GROUP))
+    return _features(rows.applyInArrow(_at_moments, _FOUND), time)
 
 
 def features_at_cycles(catches: DataFrame, master: DataFrame, first: int, last: int, step: int, time: str) -> DataFrame:
     """Features of every site with catches in its window, every ``step`` microseconds from ``first`` to ``last``."""
     rows = merged_catches(catches, master).where(F.col("day").between(first // DAY, last // DAY))
-    return _features(rows.groupBy(*_GROUP).applyInArrow(_evaluated((first, last, step)), _FOUND), time)
+    return _features(rows.groupBy(*_GROUP).applyInArrow(_at_cycles(first, last, step), _FOUND), time)

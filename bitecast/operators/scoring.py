@@ -56,16 +56,15 @@ def site_scores(catches: DataFrame, master: DataFrame, forest: Forest, as_of=Non
 def best_site(scores: DataFrame, keys: tuple | list = ("species", "window_key")) -> DataFrame:
     """The representing site per species and window (and cycle, where ``keys`` has it), plus the site count.
 
-    Expressed as an aggregate (``min_by`` over a sort key) so partial aggregation
-    runs before the shuffle.
+    Expressed as an aggregate over one struct that begins with the sort key, so partial aggregation
+    runs before the shuffle and no value is sent twice.
     """
     keep = [c for c in scores.columns if c not in keys]
-    order = F.struct((-F.col("score")).alias("s"), (-F.col("n_total")).alias("n"), F.col("waterbody"))
-    best = scores.groupBy(*keys).agg(
-        F.min_by(F.struct(*keep), order).alias("best"),
-        F.count(F.lit(1)).alias("n_sites"),
-    )
-    return best.select(*keys, "best.*", "n_sites")
+    order = [(-F.col("score")).alias("score"), (-F.col("n_total")).alias("n_total"), F.col("waterbody")]
+    rest = [c for c in keep if c not in ("score", "n_total", "waterbody")]
+    best = scores.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("best"), F.count(F.lit(1)).alias("n_sites"))
+    values = [(-F.col(f"best.{c}")).alias(c) if c in ("score", "n_total") else F.col(f"best.{c}") for c in keep]
+    return best.select(*keys, *values, "n_sites")
 
 
 def empty_card_values() -> dict:

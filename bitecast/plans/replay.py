@@ -76,8 +76,9 @@ def card_replay(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
     Rows exist only where the card has records.
     """
     scored = _scored_cycles(Tables(spark, data_dir), start or DEFAULT_HISTORY_START, end)
-    return sc.best_site(scored, ["cycle_at", "species", "window_key"]).select(
-        "cycle_at", "species", "window_key", "state", "score", "n_total", F.col("waterbody").alias("top_waterbody"))
+    keys = ["cycle_at", "species", "window_key"]
+    return sc.best_site(scored.select(*keys, "state", "score", "n_total", "waterbody"), keys).select(
+        *keys, "state", "score", "n_total", F.col("waterbody").alias("top_waterbody"))
 
 
 def watch_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -88,8 +89,9 @@ def watch_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """
     as_of = as_utc(as_of)
     t = Tables(spark, data_dir)
-    best = sc.best_site(_scored_cycles(t, as_of - _dt.timedelta(hours=24), as_of, top_bait=True),
-                        ["cycle_at", "species", "window_key"])
+    keys = ["cycle_at", "species", "window_key"]
+    scored = _scored_cycles(t, as_of - _dt.timedelta(hours=24), as_of, top_bait=True)
+    best = sc.best_site(scored.select(*keys, "state", "score", "n_total", "waterbody", "top_bait"), keys)
     cycle = F.expr(f"INTERVAL {SETTINGS.cycle_minutes} MINUTES")
     order = Window.partitionBy("species", "window_key").orderBy("cycle_at")  # at most one row per cycle of a day
     follows = F.lag("cycle_at").over(order) == F.col("cycle_at") - cycle
